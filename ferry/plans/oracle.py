@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over views named as the tables."""
+
+ORACLE_SQL: dict[str, str] = {}
