@@ -18,7 +18,7 @@ text must be byte-stable across engines.  The rules are those of a compact
   objects whose keys are the text of the key (map keys that collide as text,
   or NULL / non-finite keys, fail the job).
 
-Everything stays inside the JVM and whole-stage code generation: no Python UDF.
+Everything stays inside the JVM: no Python UDF.
 """
 
 from __future__ import annotations
@@ -187,16 +187,8 @@ def _shortest_by_rounding(v: Column) -> Column:
     return let(let(a, expand), pick)
 
 
-def double_text(c: Column) -> Column:
-    """Shortest round-trip text of a finite double, spelled as ``repr(float)``.
-
-    Fast path: the JVM's own rendering, when it has at most 15 significant digits,
-    is provably the shortest (two distinct decimals of 15 digits or fewer are
-    further apart than a double's rounding interval).  Longer renderings, which
-    the JVM does not always minimise, go through :func:`_shortest_by_rounding`.
-    Subnormal doubles may keep one digit more than the shortest form.  NaN and
-    infinities are the caller's business (they have no JSON number form).
-    """
+def _exact_double_text(c: Column) -> Column:
+    """Shortest round-trip text found with built-in string functions only (slower)."""
     java = c.cast("string")
     parts = F.struct(
         c.alias("v"),
@@ -225,6 +217,65 @@ def double_text(c: Column) -> Column:
     return let(let(parts, parse), render)
 
 
+#: JVM class (bundled with Spark's Jackson) whose static ``toString(double)``
+#: renders the shortest decimal that reads back to the same double (Schubfach).
+SHORTEST_DOUBLE_CLASS = "com.fasterxml.jackson.core.io.schubfach.DoubleToDecimal"
+_HAS_SHORTEST: list[bool] = []
+
+
+def _shortest_available() -> bool:
+    if not _HAS_SHORTEST:
+        from pyspark import SparkContext
+
+        sc = SparkContext._active_spark_context
+        ok = False
+        if sc is not None:
+            try:
+                sc._jvm.java.lang.Class.forName(SHORTEST_DOUBLE_CLASS)
+                ok = True
+            except Exception:
+                ok = False
+        _HAS_SHORTEST.append(ok)
+    return _HAS_SHORTEST[0]
+
+
+def double_text(c: Column) -> Column:
+    """Shortest round-trip text of a finite double, spelled as ``repr(float)``.
+
+    The shortest digits come from one reflective call per value to the bundled
+    shortest-decimal formatter, which writes positional text for magnitudes in
+    [1e-3, 1e7) and ``d.dddE±n`` otherwise.  The common JSON spelling is
+    positional in [1e-4, 1e16) and ``d.ddde±nn`` otherwise, so only those two
+    bands are re-spelled, with a short chain of string functions.  Without the
+    formatter a slower exact method built from string functions is used.
+    NaN and infinities are the caller's business (they have no JSON number form).
+    """
+    if not _shortest_available():
+        return _exact_double_text(c)
+    d = c.cast("double")
+    safe = F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d).otherwise(F.lit(0.0))
+    s = F.call_function("reflect", F.lit(SHORTEST_DOUBLE_CLASS), F.lit("toString"), F.coalesce(safe, F.lit(0.0)))
+    sign = F.when(F.startswith(s, _lit("-")), _lit("-")).otherwise(_lit(""))
+    exp = F.regexp_extract(s, r"E(-?[0-9]+)$", 1).try_cast("int")
+    digits = F.regexp_replace(F.replace(F.regexp_extract(s, r"^-?([0-9.]+)E", 1), _lit("."), _lit("")), "0+$", "")
+    n = F.length(digits)
+    positional_big = F.when(
+        n <= exp + 1, F.concat(sign, digits, F.repeat(_lit("0"), exp + 1 - n), _lit(".0"))
+    ).otherwise(F.concat(sign, F.substr(digits, F.lit(1), exp + 1), _lit("."), F.substr(digits, exp + 2)))
+    positional_small = F.concat(sign, _lit("0.000"), digits)
+    sci = F.regexp_replace(s, r"\.0E", "E")
+    sci = F.regexp_replace(sci, r"E([0-9])$", "e+0$1")
+    sci = F.regexp_replace(sci, r"E([0-9][0-9]+)$", "e+$1")
+    sci = F.regexp_replace(sci, r"E-([0-9])$", "e-0$1")
+    sci = F.regexp_replace(sci, r"E-([0-9][0-9]+)$", "e-$1")
+    return (
+        F.when(exp.isNull(), s)
+        .when((exp >= 7) & (exp <= 15), positional_big)
+        .when(exp == -4, positional_small)
+        .otherwise(sci)
+    )
+
+
 def json_double(c: Column) -> Column:
     """JSON number text of a double (or float, widened exactly); non-finite gives ``null``."""
     d = c.cast("double")
