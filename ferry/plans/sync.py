@@ -101,12 +101,17 @@ def update_columns(update_cols: Column, conflict_keys: Column) -> Column:
 
 @dataclass
 class Prepared:
-    """Deliveries made ready for every mode: flagged rows and the delivery index."""
+    """Deliveries made ready for every mode: flagged rows and the delivery index.
+
+    ``settings`` and ``applied`` are small (one row per target, one row per
+    applied delivery); they are size-checked once and broadcast when small.
+    """
 
     rows: DataFrame
     index: DataFrame
     applied: DataFrame
     starts: DataFrame
+    settings: DataFrame
 
 
 def prepare(deliveries: DataFrame, targets: DataFrame) -> Prepared:
@@ -130,25 +135,26 @@ def prepare(deliveries: DataFrame, targets: DataFrame) -> Prepared:
     applied = eligible.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     applied = materialize(applied.select(*DELIVERY_KEY, "write_mode", "load_id", "ord", "rows", "epoch",
                                          (F.col("ord") == F.col("last_start")).alias("is_start")))
-    return Prepared(flag_rows(deliveries, settings), index, applied, starts)
+    settings = broadcast_if_small(settings)
+    return Prepared(flag_rows(deliveries, settings), index, broadcast_if_small(applied), starts, settings)
 
 
 def applied_rows(p: Prepared, mode: str, keep: list[str]) -> DataFrame:
     """Accepted rows of the applied deliveries of one mode, in stored form."""
-    app = broadcast_if_small(p.applied.where(F.col("write_mode") == mode).select(*DELIVERY_KEY, "load_id", "ord"))
+    app = p.applied.where(F.col("write_mode") == mode).select(*DELIVERY_KEY, "load_id", "ord")
     rows = p.rows.where((F.col("write_mode") == mode) & (F.size("reasons") == 0)).join(app, DELIVERY_KEY)
     return stored_form(rows, keep + ["ord"])
 
 
-def _targets_of(target_rows: DataFrame, targets: DataFrame, mode: str) -> DataFrame:
-    ids = targets.where(F.col("write_mode") == mode).select("target_id")
-    return target_rows.join(broadcast_if_small(ids), "target_id", "left_semi")
+def _targets_of(target_rows: DataFrame, settings: DataFrame, mode: str) -> DataFrame:
+    ids = settings.where(F.col("write_mode") == mode).select("target_id")
+    return target_rows.join(ids, "target_id", "left_semi")
 
 
 def sync_append(p: Prepared, targets: DataFrame, target_rows: DataFrame) -> DataFrame:
     """Stored rows of the append targets afterwards."""
     new = applied_rows(p, "append", []).select(*STORED_COLUMNS)
-    return _targets_of(target_rows, targets, "append").select(*STORED_COLUMNS).unionByName(new)
+    return _targets_of(target_rows, p.settings, "append").select(*STORED_COLUMNS).unionByName(new)
 
 
 def sync_full_refresh(p: Prepared, targets: DataFrame, target_rows: DataFrame) -> DataFrame:
@@ -158,8 +164,8 @@ def sync_full_refresh(p: Prepared, targets: DataFrame, target_rows: DataFrame) -
     one never refreshed keeps its rows and gains its deliveries like an append.
     """
     new = applied_rows(p, "truncate_insert", []).select(*STORED_COLUMNS)
-    kept = _targets_of(target_rows, targets, "truncate_insert").join(
-        broadcast_if_small(p.starts.select("target_id")), "target_id", "left_anti"
+    kept = _targets_of(target_rows, p.settings, "truncate_insert").join(
+        F.broadcast(p.starts.select("target_id")), "target_id", "left_anti"
     )
     return kept.select(*STORED_COLUMNS).unionByName(new)
 
@@ -189,7 +195,7 @@ def sync_upsert(p: Prepared, targets: DataFrame, target_rows: DataFrame,
     columns that identify a repeat; ``None`` compares whole rows).  A non-null key
     held by two different rows of one delivery fails the job.
     """
-    settings = broadcast_if_small(settings_of(targets).where(F.col("write_mode") == "upsert"))
+    settings = p.settings.where(F.col("write_mode") == "upsert")
     u = applied_rows(p, "upsert", ["delivery_id", "attempt", "run_id", "stream_id", "batch_seq", "row_num"])
     u = u.dropDuplicates(row_identity) if row_identity else u.dropDuplicates()
     u = with_keys(u.join(settings, "target_id"))
@@ -206,7 +212,7 @@ def sync_upsert(p: Prepared, targets: DataFrame, target_rows: DataFrame,
         .agg(F.min_by(row, "ord").alias("first"), F.max_by(row, "ord").alias("last"),
              F.count(F.lit(1)).alias("n_deliveries"))
     )
-    t = with_keys(_targets_of(target_rows, targets, "upsert").select(*STORED_COLUMNS).join(settings, "target_id"))
+    t = with_keys(_targets_of(target_rows, p.settings, "upsert").select(*STORED_COLUMNS).join(settings, "target_id"))
     t_counts = t.where(~F.col("null_key")).groupBy("target_id", "key").agg(F.count(F.lit(1)).alias("n_target"))
     per_key = per_key.join(t_counts, ["target_id", "key"], "left").join(settings, "target_id")
     per_key = per_key.withColumn("upd", update_columns(F.col("update_cols"), F.col("conflict_keys")))
@@ -239,9 +245,9 @@ def sync_insert_if_absent(p: Prepared, targets: DataFrame, target_rows: DataFram
     rows always go in.  Keyless targets: each distinct stored row not yet present
     goes in once.  Existing rows never change.
     """
-    settings = broadcast_if_small(settings_of(targets).where(F.col("write_mode") == "insert"))
+    settings = p.settings.where(F.col("write_mode") == "insert")
     rows = applied_rows(p, "insert", []).join(settings.select("target_id", "conflict_keys"), "target_id")
-    existing = _targets_of(target_rows, targets, "insert").select(*STORED_COLUMNS).join(
+    existing = _targets_of(target_rows, p.settings, "insert").select(*STORED_COLUMNS).join(
         settings.select("target_id", "conflict_keys"), "target_id"
     )
 

@@ -67,6 +67,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     from pyspark.sql import functions as F
 
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    if getattr(df, "_ferry_small", None) is not None:
+        return df
+    small = df.limit(max_rows + 1).count() <= max_rows
+    out = F.broadcast(df) if small else df
+    out._ferry_small = small
+    return out
