@@ -39,15 +39,17 @@ def content_hash(df: DataFrame, columns: list[str] | None = None) -> Column:
     return text_hash(row_text(df, columns))
 
 
-def content_fingerprint(df: DataFrame, group: list[str], columns: list[str] | None = None) -> DataFrame:
-    """Row count and exact sum of row hashes per group.
+def content_fingerprint(df: DataFrame, group: list[str], columns: list[str] | None = None,
+                        first: list[str] = ()) -> DataFrame:
+    """Row count and exact sum of row hashes per group (plus the least value of ``first`` columns).
 
     The sum does not depend on row order or partitioning, counts exact repeats,
     and is computed with map-side partial aggregation (no row moves before it).
     """
     h = content_hash(df, columns).alias("h")
-    return df.select(*group, h).groupBy(*group).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("h").cast("decimal(38,0)").alias("content_sum")
+    return df.select(*group, *first, h).groupBy(*group).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("h").cast("decimal(38,0)").alias("content_sum"),
+        *[F.min(c).alias(c) for c in first],
     )
 
 
@@ -85,9 +87,8 @@ def delivery_index(deliveries: DataFrame, settings: DataFrame) -> DataFrame:
     epoch enters the load id only for full-refresh batches after the first.
     """
     content = delivery_content_columns(deliveries)
-    fp = content_fingerprint(deliveries, DELIVERY_KEY, content)
-    first_at = deliveries.groupBy(*DELIVERY_KEY).agg(F.min("delivered_at").alias("delivered_at"))
-    idx = fp.join(first_at, DELIVERY_KEY).join(settings.select("target_id", "write_mode"), "target_id", "left")
+    fp = content_fingerprint(deliveries, DELIVERY_KEY, content, first=["delivered_at"])
+    idx = fp.join(settings.select("target_id", "write_mode"), "target_id", "left")
     idx = idx.withColumn("epoch", refresh_epochs(idx))
     epoch_text = F.when(
         (F.col("write_mode") == "truncate_insert") & (F.col("batch_seq") > 1), F.col("epoch").cast("string")

@@ -67,6 +67,10 @@ class Warehouse:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hpath)
 
+    def has_tables(self) -> bool:
+        """Whether target tables were published here before."""
+        return self._exists(self.tables)
+
     def write_quarantine(self, rejects: DataFrame) -> None:
         rejects.write.mode("append").parquet(self.quarantine_path)
 

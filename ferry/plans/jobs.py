@@ -19,7 +19,7 @@ from ferry.operators import conform, replay
 from ferry.operators.nested import jsonify_nested, normalize_nested
 from ferry.operators.sinks import Warehouse
 from ferry.plans import sync
-from ferry.session import broadcast_if_small
+from ferry.session import broadcast_if_small, materialize
 from ferry.sources import batches, catalog
 from ferry.sources.tables import (
     DELIVERY_KEY, ENVELOPE, STORED_SCHEMA, read_deliveries, table_path,
@@ -413,16 +413,33 @@ def _loads(p: sync.Prepared, mode: str | None = None) -> DataFrame:
                     F.col("write_mode").alias("mode"), F.col("rows").alias("row_count"))
 
 
-def _store(spark: SparkSession, name: str, p: sync.Prepared, stored: DataFrame, mode: str | None) -> DataFrame:
-    wh = Warehouse.for_run(spark, name)
+def store_sync(spark: SparkSession, wh: Warehouse, p: sync.Prepared, stored: DataFrame, mode: str | None) -> DataFrame:
+    """Quarantine rejects, then publish the targets that have loads not yet committed in ``wh``.
+
+    Loads already committed in the warehouse's log are skipped, so running the
+    same deliveries again changes no table.  Returns the stored rows read back.
+    """
+    loads = _loads(p, mode)
+    pending = loads.join(wh.committed(), ["target_id", "load_id"], "left_anti")
     rejects = p.rows.where(F.size("reasons") > 0)
     if mode is not None:
         rejects = rejects.where(F.col("write_mode") == mode)
-    wh.write_quarantine(rejects.select("target_id", "delivery_id", "attempt", "row_num", "reasons"))
-    wh.write_targets(stored, _loads(p, mode))
+    rejects = rejects.select("target_id", "delivery_id", "attempt", "row_num", "reasons")
+    if not wh.has_tables():
+        wh.write_quarantine(rejects)
+        wh.write_targets(stored, pending)
+    else:
+        touched = broadcast_if_small(pending.select("target_id").distinct())
+        if touched.limit(1).count() > 0:
+            wh.write_quarantine(rejects.join(touched, "target_id", "left_semi"))
+            wh.write_targets(stored.join(touched, "target_id", "left_semi"), pending)
     return wh.read_targets(STORED_SCHEMA)
 
 
+def _store(spark: SparkSession, name: str, p: sync.Prepared, stored: DataFrame, mode: str | None) -> DataFrame:
+    return store_sync(spark, Warehouse.for_run(spark, name), p, stored, mode)
+
+
 def sync_append_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     targets, target_rows, p = _sync_inputs(spark, data_dir)
     stored = _store(spark, "sync_append", p, sync.sync_append(p, targets, target_rows), "append")
@@ -493,3 +510,35 @@ def stream_sync_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
                                 wh.root, wh.root + "/_checkpoint")
     query.awaitTermination()
     return stored.current().select(*sync.REPORT_COLUMNS)
+
+
+def sync_rerun_is_noop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the full sync twice into one warehouse; per target, what the second run changed.
+
+    ``loads_second`` counts loads the second run published (0 when every load was
+    already committed); ``same_content`` compares order-independent checksums of
+    the stored rows after each run.
+    """
+    targets, target_rows, p = _sync_inputs(spark, data_dir)
+    wh = Warehouse.for_run(spark, "sync_rerun")
+    stored = sync.sync_all(p, targets, target_rows)
+    cols = [c for c in STORED_SCHEMA.fieldNames() if c != "load_id"]
+    first = replay.content_fingerprint(store_sync(spark, wh, p, stored, None), ["target_id"], cols)
+    first = materialize(first)
+    committed_before = wh.committed().count()
+    second = replay.content_fingerprint(store_sync(spark, wh, p, stored, None), ["target_id"], cols)
+    loads_second = wh.committed().count() - committed_before
+    return (
+        targets.select("target_id")
+        .join(first.select("target_id", F.col("rows").alias("rows_first"), F.col("content_sum").alias("c1")),
+              "target_id", "left")
+        .join(second.select("target_id", F.col("rows").alias("rows_second"), F.col("content_sum").alias("c2")),
+              "target_id", "left")
+        .select(
+            "target_id",
+            F.coalesce("rows_first", F.lit(0)).cast("bigint").alias("rows_first"),
+            F.coalesce("rows_second", F.lit(0)).cast("bigint").alias("rows_second"),
+            F.lit(loads_second).cast("bigint").alias("loads_second"),
+            F.col("c1").eqNullSafe(F.col("c2")).alias("same_content"),
+        )
+    )
