@@ -255,8 +255,13 @@ def double_text(c: Column) -> Column:
     d = c.cast("double")
     safe = F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d).otherwise(F.lit(0.0))
     s = F.call_function("reflect", F.lit(SHORTEST_DOUBLE_CLASS), F.lit("toString"), F.coalesce(safe, F.lit(0.0)))
+    return F.when(~F.contains(s, _lit("E")), s).otherwise(let(s, _respell_scientific))
+
+
+def _respell_scientific(s: Column) -> Column:
+    """``d.dddE±n`` (shortest digits) in the common JSON spelling."""
     sign = F.when(F.startswith(s, _lit("-")), _lit("-")).otherwise(_lit(""))
-    exp = F.regexp_extract(s, r"E(-?[0-9]+)$", 1).try_cast("int")
+    exp = F.regexp_extract(s, r"E(-?[0-9]+)$", 1).cast("int")
     digits = F.regexp_replace(F.replace(F.regexp_extract(s, r"^-?([0-9.]+)E", 1), _lit("."), _lit("")), "0+$", "")
     n = F.length(digits)
     positional_big = F.when(
@@ -269,8 +274,7 @@ def double_text(c: Column) -> Column:
     sci = F.regexp_replace(sci, r"E-([0-9])$", "e-0$1")
     sci = F.regexp_replace(sci, r"E-([0-9][0-9]+)$", "e-$1")
     return (
-        F.when(exp.isNull(), s)
-        .when((exp >= 7) & (exp <= 15), positional_big)
+        F.when((exp >= 7) & (exp <= 15), positional_big)
         .when(exp == -4, positional_small)
         .otherwise(sci)
     )

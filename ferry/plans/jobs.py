@@ -19,19 +19,24 @@ from ferry.operators import conform, replay
 from ferry.operators.nested import jsonify_nested, normalize_nested
 from ferry.operators.sinks import Warehouse
 from ferry.plans import sync
-from ferry.session import broadcast_if_small, materialize
+from ferry.session import broadcast_if_small, materialize, spread
 from ferry.sources import batches, catalog
 from ferry.sources.tables import (
     DELIVERY_KEY, ENVELOPE, STORED_SCHEMA, read_deliveries, table_path,
 )
 
 
+#: Tables that carry the data volume; their scans are spread over all cores.
+LARGE_TABLES = {"target_rows", "orders", "lineitem", "documents", "events", "conversations", "embeddings"}
+
+
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if name in LARGE_TABLES else df
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_deliveries(spark, table_path(data_dir, "deliveries"))
+    return spread(read_deliveries(spark, table_path(data_dir, "deliveries")))
 
 
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,15 +282,20 @@ def daily_counts_map_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversations_nested_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each conversation's turns as one JSON array, ascending by turn."""
+    """Each conversation's turns as one JSON array, ascending by turn.
+
+    Each turn is rendered as JSON text on its own row first; grouping then only
+    orders and joins texts.
+    """
     c = _t(spark, data_dir, "conversations")
-    turns = c.groupBy("conv_id").agg(
-        F.count(F.lit(1)).alias("n_turns"),
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"),
-    )
-    dt = T.ArrayType(T.StructType([T.StructField("turn", T.LongType()), T.StructField("role", T.StringType()),
-                                   T.StructField("text", T.StringType())]))
-    return turns.select("conv_id", F.col("n_turns").cast("bigint"), J.to_json_text(F.col("turns"), dt).alias("turns_json"))
+    fields = ["turn", "role", "text"]
+    st = T.StructType([c.schema[f] for f in fields])
+    obj = J.to_json_text(F.struct(*fields), st)
+    return c.select("conv_id", *fields, obj.alias("obj")).groupBy("conv_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_turns"),
+        F.sort_array(F.collect_list(F.struct(*fields, "obj"))).alias("turns"),
+    ).select("conv_id", "n_turns", F.concat(F.lit("["), F.array_join(F.transform("turns", lambda t: t["obj"]), ","),
+                                            F.lit("]")).alias("turns_json"))
 
 
 def conversations_role_map_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,18 +315,24 @@ def embeddings_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_with_lineitems_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order with its line items nested as one JSON array."""
+    """Each order with its line items nested as one JSON array.
+
+    Each line item is rendered as JSON text on its own row (plain projections),
+    then grouped per order, sorted and joined; an order without lines gets ``[]``.
+    """
     o = _t(spark, data_dir, "orders").select("o_orderkey")
     li = _t(spark, data_dir, "lineitem")
     fields = ["l_linenumber", "l_partkey", "l_quantity", "l_extendedprice", "l_shipdate"]
-    lines = li.groupBy("l_orderkey").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sort_array(F.collect_list(F.struct(*fields))).alias("lines")
+    st = T.StructType([li.schema[f] for f in fields])
+    obj = J.to_json_text(F.struct(*fields), st)
+    lines = li.select("l_orderkey", *fields, obj.alias("obj")).groupBy("l_orderkey").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sort_array(F.collect_list(F.struct(*fields, "obj"))).alias("lines")
     )
-    dt = T.ArrayType(li.select(F.struct(*fields).alias("s")).schema["s"].dataType)
+    text = F.concat(F.lit("["), F.array_join(F.transform("lines", lambda x: x["obj"]), ","), F.lit("]"))
     return o.join(lines, o.o_orderkey == lines.l_orderkey, "left").select(
         "o_orderkey",
         F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
-        F.coalesce(J.to_json_text(F.col("lines"), dt), F.lit("[]")).alias("lines_json"),
+        F.coalesce(text, F.lit("[]")).alias("lines_json"),
     )
 
 

@@ -73,3 +73,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     out = F.broadcast(df) if small else df
     out._ferry_small = small
     return out
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition a scan that has fewer partitions than the cluster has cores.
+
+    A large input arrives in many file splits and is returned unchanged; a
+    single unsplittable file (one Parquet row group) would otherwise run its
+    whole CPU-heavy plan in one task.
+    """
+    sc = df.sparkSession.sparkContext
+    if df.rdd.getNumPartitions() < sc.defaultParallelism:
+        return df.repartition(sc.defaultParallelism)
+    return df
