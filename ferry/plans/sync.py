@@ -112,6 +112,17 @@ class Prepared:
     applied: DataFrame
     starts: DataFrame
     settings: DataFrame
+    loadable: DataFrame | None = None
+
+    def loadable_rows(self) -> DataFrame:
+        """Accepted rows of applied deliveries in stored form, computed once for every mode."""
+        if self.loadable is None:
+            rows = self.rows.where(F.size("reasons") == 0).join(
+                self.applied.select(*DELIVERY_KEY, "load_id", "ord"), DELIVERY_KEY
+            )
+            keep = ["write_mode", "delivery_id", "attempt", "run_id", "stream_id", "batch_seq", "row_num", "ord"]
+            self.loadable = materialize(stored_form(rows, keep))
+        return self.loadable
 
 
 def prepare(deliveries: DataFrame, targets: DataFrame) -> Prepared:
@@ -141,9 +152,8 @@ def prepare(deliveries: DataFrame, targets: DataFrame) -> Prepared:
 
 def applied_rows(p: Prepared, mode: str, keep: list[str]) -> DataFrame:
     """Accepted rows of the applied deliveries of one mode, in stored form."""
-    app = p.applied.where(F.col("write_mode") == mode).select(*DELIVERY_KEY, "load_id", "ord")
-    rows = p.rows.where((F.col("write_mode") == mode) & (F.size("reasons") == 0)).join(app, DELIVERY_KEY)
-    return stored_form(rows, keep + ["ord"])
+    rows = p.loadable_rows().where(F.col("write_mode") == mode)
+    return rows.select(*STORED_COLUMNS, *[k for k in dict.fromkeys(keep + ["ord"]) if k not in STORED_COLUMNS])
 
 
 def _targets_of(target_rows: DataFrame, settings: DataFrame, mode: str) -> DataFrame:

@@ -236,3 +236,46 @@ def test_differing_rows_with_one_key_fail_upsert(spark):
     p = sync.prepare(deliveries.unionByName(extra), targets)
     with pytest.raises(sync.DuplicateKeyError):
         sync.sync_upsert(p, targets, target_rows)
+
+
+def simulate_upsert_counts():
+    """Per upsert target: (applied, skipped, inserted, updated, rows_after), one delivery at a time."""
+    cfg = {t[0]: t for t in TARGETS}
+    out = {}
+    for tid, t in cfg.items():
+        if t[1] != "upsert":
+            continue
+        keys, upd = t[2], t[3]
+        cols = [c for c in PAYLOAD if c not in keys] if upd is None else upd
+        rows_now = [dict(r) for tt, r in TARGET_ROWS if tt == tid]
+        ds = sorted((m, run, st, seq, att, rows) for t2, run, st, seq, att, m, rows in deliveries_fixture() if t2 == tid)
+        seen, applied, skipped, inserted, updated = set(), 0, 0, 0, 0
+        for m, run, st, seq, att, rows in ds:
+            content = (run, st, seq, tuple(sorted(Counter(
+                tuple(sorted((k, str(v)) for k, v in r.items())) for r in rows).items())))
+            if content in seen:
+                skipped += 1
+                continue
+            seen.add(content)
+            applied += 1
+            good = [r for r in rows if not _rejected(r, t)]
+            for r in {r["delivery_id"]: r for r in good}.values():
+                key = [r[k] for k in keys]
+                hits = [x for x in rows_now if None not in key and [x[k] for k in keys] == key]
+                if hits:
+                    updated += len(hits) if cols else 0
+                    for x in hits:
+                        for c in cols:
+                            x[c] = r[c]
+                else:
+                    inserted += 1
+                    rows_now.append(dict(r))
+        out[tid] = (applied, skipped, inserted, updated, len(rows_now))
+    return out
+
+
+def test_merge_outcomes_match_sequential_counts(prepared):
+    targets, target_rows, p = prepared
+    got = {r.target_id: (r.applied, r.skipped, r.inserted, r.updated, r.rows_after)
+           for r in sync.merge_outcomes(p, targets, target_rows).collect()}
+    assert got == simulate_upsert_counts()
