@@ -286,3 +286,28 @@ def split_loadable(rows_with_settings: DataFrame, payload: list[str]) -> tuple[D
     """
     flagged = rows_with_settings.withColumn("reasons", reasons(rows_with_settings, columns=payload))
     return flagged.where(F.size("reasons") == 0), flagged.where(F.size("reasons") > 0)
+
+
+def fit_decimals(df: DataFrame, specs: dict[str, tuple[int, int]]) -> tuple[DataFrame, DataFrame]:
+    """Store decimal columns at declared (precision, scale) without loss.
+
+    Returns the rows whose values all fit (cast to ``decimal(p, s)``, or exact text
+    above 38 digits) and the rows that do not, with ``reasons``.  A declared shape
+    without a lossless warehouse type fails before any row is read.
+    """
+    for name, (p, s) in specs.items():
+        declared_decimal(p, s)
+    checks = [
+        F.when(F.col(n).isNotNull() & ~typemap.decimal_fits(F.col(n), F.lit(p), F.lit(s)), F.lit(f"{n}: does not fit"))
+        for n, (p, s) in specs.items()
+    ]
+    flagged = df.withColumn("reasons", F.filter(F.array(*checks), lambda r: r.isNotNull()))
+    fitted = flagged.where(F.size("reasons") == 0).drop("reasons")
+    for n, (p, s) in specs.items():
+        dt = typemap.spark_decimal_type(p, s)
+        if isinstance(dt, T.DecimalType):
+            fitted = fitted.withColumn(n, F.col(n).cast(dt))
+        else:
+            text = F.col(n).cast("string")
+            fitted = fitted.withColumn(n, text)
+    return fitted, flagged.where(F.size("reasons") > 0)

@@ -121,3 +121,43 @@ class Warehouse:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.tables)
+
+
+# ---------------------------------------------------------------------------
+# Loads into catalog tables (one table per target).
+# ---------------------------------------------------------------------------
+
+def _aligned(df: DataFrame, table: str) -> DataFrame:
+    from ferry.operators.conform import align_to_target
+
+    schema = df.sparkSession.table(table).schema
+    return align_to_target(df, schema)
+
+
+def append(df: DataFrame, table: str) -> None:
+    """Append a batch to an existing table (fails when the table is missing); keys are not checked."""
+    _aligned(df, table).write.insertInto(table)
+
+
+def truncate_insert(df: DataFrame, table: str, batch_seq: int) -> None:
+    """Full refresh: batch 1 replaces the table's contents (even when empty), later batches append."""
+    _aligned(df, table).write.insertInto(table, overwrite=batch_seq == 1)
+
+
+def merge_into(batch: DataFrame, table: str, keys: list[str], update_cols: list[str] | None = None,
+               stage_root: str | None = None) -> None:
+    """Upsert a batch into a stored table through a stage.
+
+    The merged result is written to a fresh stage folder first (a table cannot be
+    overwritten by a query that reads it), then the table is overwritten from the
+    stage.  The stage is kept, so a failed overwrite can be redone from it.
+    """
+    from ferry.operators.merge import upsert
+
+    spark = batch.sparkSession
+    target = spark.table(table)
+    merged = upsert(target, _aligned(batch, table), keys, update_cols)
+    root = stage_root or os.path.join(shared_root(spark), "ferry", "stage")
+    path = os.path.join(root, uuid.uuid4().hex)
+    merged.write.parquet(path)
+    spark.read.parquet(path).write.insertInto(table, overwrite=True)
