@@ -57,6 +57,21 @@ def delivery_content_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in NOT_CONTENT]
 
 
+def row_text_with(df: DataFrame, columns: list[str], rendered: dict[str, str]) -> Column:
+    """Row text like :func:`row_text`, taking nested values already rendered as JSON.
+
+    ``rendered`` maps a column to the column holding its JSON text (maps with
+    sorted entries); a NULL value is written ``null``.
+    """
+    parts = []
+    for c in columns:
+        if c in rendered:
+            parts.append(F.coalesce(F.col(rendered[c]), F.lit("null")))
+        else:
+            parts.append(J.json_value(F.col(c), df.schema[c].dataType, sort_map_keys=True))
+    return F.concat(F.lit("["), F.concat_ws(",", *parts), F.lit("]"))
+
+
 def refresh_epochs(index: DataFrame, mode_col: str = "write_mode") -> Column:
     """Epoch of a delivery: batch-1 deliveries of its target, run and stream so far, minus one.
 
@@ -80,14 +95,21 @@ def load_id(run_id: Column, stream_id: Column, batch_seq: Column, epoch_text: Co
     return F.substr(F.sha2(text, 256), F.lit(1), F.lit(LOAD_ID_HEX_DIGITS))
 
 
-def delivery_index(deliveries: DataFrame, settings: DataFrame) -> DataFrame:
+def delivery_index(deliveries: DataFrame, settings: DataFrame, row_hash: str | None = None) -> DataFrame:
     """One row per delivery: identity, order, content fingerprint, epoch and load id.
 
     ``settings`` has ``target_id`` and ``write_mode`` (one row per target).  The
     epoch enters the load id only for full-refresh batches after the first.
+    ``row_hash`` names a column that already holds each row's content hash.
     """
-    content = delivery_content_columns(deliveries)
-    fp = content_fingerprint(deliveries, DELIVERY_KEY, content, first=["delivered_at"])
+    if row_hash is None:
+        content = delivery_content_columns(deliveries)
+        fp = content_fingerprint(deliveries, DELIVERY_KEY, content, first=["delivered_at"])
+    else:
+        fp = deliveries.groupBy(*DELIVERY_KEY).agg(
+            F.count(F.lit(1)).alias("rows"), F.sum(row_hash).cast("decimal(38,0)").alias("content_sum"),
+            F.min("delivered_at").alias("delivered_at"),
+        )
     idx = fp.join(settings.select("target_id", "write_mode"), "target_id", "left")
     idx = idx.withColumn("epoch", refresh_epochs(idx))
     epoch_text = F.when(

@@ -26,13 +26,13 @@ from ferry.sources.tables import (
 )
 
 
-#: Tables that carry the data volume; their scans are spread over all cores.
-LARGE_TABLES = {"target_rows", "orders", "lineitem", "documents", "events", "conversations", "embeddings"}
+#: Tables whose rows feed per-row text and hash work; their scans are spread over all cores.
+TEXT_HEAVY_TABLES = {"target_rows", "conversations", "embeddings"}
 
 
-def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _t(spark: SparkSession, data_dir: str, name: str, heavy: bool = False) -> DataFrame:
     df = spark.read.parquet(table_path(data_dir, name))
-    return spread(df) if name in LARGE_TABLES else df
+    return spread(df) if heavy or name in TEXT_HEAVY_TABLES else df
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,7 +321,7 @@ def orders_with_lineitems_json(spark: SparkSession, data_dir: str) -> DataFrame:
     then grouped per order, sorted and joined; an order without lines gets ``[]``.
     """
     o = _t(spark, data_dir, "orders").select("o_orderkey")
-    li = _t(spark, data_dir, "lineitem")
+    li = _t(spark, data_dir, "lineitem", heavy=True)
     fields = ["l_linenumber", "l_partkey", "l_quantity", "l_extendedprice", "l_shipdate"]
     st = T.StructType([li.schema[f] for f in fields])
     obj = J.to_json_text(F.struct(*fields), st)

@@ -60,6 +60,39 @@ def flag_rows(deliveries: DataFrame, settings: DataFrame) -> DataFrame:
     return rows.withColumn("reasons", conform.reasons(rows, columns=DELIVERED_PAYLOAD))
 
 
+#: Column holding the JSON text of a nested delivered column, once rendered.
+def _json_col(name: str) -> str:
+    return f"_json_{name}"
+
+
+def with_rendered_json(rows: DataFrame) -> DataFrame:
+    """Render every nested delivered column as JSON text once per row.
+
+    Adds the stored text (map entries in stored order) and, for maps, the text
+    with sorted entries that content hashes use.
+    """
+    out = rows
+    for f in rows.schema.fields:
+        if J.is_nested(f.dataType) and f.name in DELIVERED_PAYLOAD:
+            out = out.withColumn(_json_col(f.name), J.to_json_text(F.col(f.name), f.dataType, f.name))
+            if J.is_nested(f.dataType) and _has_map(f.dataType):
+                out = out.withColumn(_json_col(f.name) + "_sorted",
+                                     J.to_json_text(F.col(f.name), f.dataType, f.name, sort_map_keys=True))
+    return out
+
+
+def _has_map(dt) -> bool:
+    from pyspark.sql import types as T
+
+    if isinstance(dt, T.MapType):
+        return True
+    if isinstance(dt, T.ArrayType):
+        return _has_map(dt.elementType)
+    if isinstance(dt, T.StructType):
+        return any(_has_map(f.dataType) for f in dt.fields)
+    return False
+
+
 def stored_form(rows: DataFrame, keep: list[str]) -> DataFrame:
     """Conform delivered rows to the stored schema, keeping ``keep`` columns alongside."""
     conformed = {
@@ -72,6 +105,8 @@ def stored_form(rows: DataFrame, keep: list[str]) -> DataFrame:
             c = F.col("load_id") if "load_id" in rows.columns else F.lit(None)
         elif f.name in conformed:
             c = conformed[f.name]
+        elif _json_col(f.name) in rows.columns:
+            c = F.col(_json_col(f.name))
         elif J.is_nested(rows.schema[f.name].dataType):
             c = jsonify_column(rows, f.name)
         else:
@@ -133,8 +168,19 @@ def prepare(deliveries: DataFrame, targets: DataFrame) -> Prepared:
     batch-1 delivery and the later ones count.  The per-delivery index is small
     (one row per delivery) and is materialized once for all modes.
     """
-    settings = settings_of(targets)
-    index = materialize(replay.delivery_index(deliveries, settings))
+    settings = broadcast_if_small(settings_of(targets))
+    rows = with_rendered_json(flag_rows(deliveries, settings))
+    content = replay.delivery_content_columns(deliveries)
+    rendered = {}
+    for c in content:
+        if _json_col(c) + "_sorted" in rows.columns:
+            rendered[c] = _json_col(c) + "_sorted"
+        elif _json_col(c) in rows.columns:
+            rendered[c] = _json_col(c)
+    rows = rows.withColumn("_row_hash", replay.text_hash(replay.row_text_with(rows, content, rendered)))
+    nested = [c for c in rendered if c in rows.columns] + [c for c in rows.columns if c.endswith("_sorted")]
+    rows = materialize(rows.drop(*nested))
+    index = materialize(replay.delivery_index(rows, settings, row_hash="_row_hash"))
     starts = (
         index.where((F.col("write_mode") == "truncate_insert") & (F.col("batch_seq") == 1))
         .groupBy("target_id")
@@ -146,8 +192,7 @@ def prepare(deliveries: DataFrame, targets: DataFrame) -> Prepared:
     applied = eligible.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     applied = materialize(applied.select(*DELIVERY_KEY, "write_mode", "load_id", "ord", "rows", "epoch",
                                          (F.col("ord") == F.col("last_start")).alias("is_start")))
-    settings = broadcast_if_small(settings)
-    return Prepared(flag_rows(deliveries, settings), index, broadcast_if_small(applied), starts, settings)
+    return Prepared(rows, index, broadcast_if_small(applied), starts, settings)
 
 
 def applied_rows(p: Prepared, mode: str, keep: list[str]) -> DataFrame:

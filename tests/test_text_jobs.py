@@ -137,3 +137,15 @@ def test_orders_with_lineitems_json_matches_python(spark, sf01):
         ls = sorted(by.get(o["o_orderkey"], []))
         want = dumps([dict(zip(fields, [safe(v) for v in li])) for li in ls])
         assert got[o["o_orderkey"]] == (len(ls), want)
+
+
+def test_sync_index_uses_the_same_load_ids(spark, sf01):
+    from ferry.plans import sync
+    from ferry.sources.tables import read_deliveries
+
+    targets = spark.read.parquet(os.path.join(sf01, "targets.parquet"))
+    p = sync.prepare(read_deliveries(spark, os.path.join(sf01, "deliveries.parquet")), targets)
+    cols = ["target_id", "run_id", "stream_id", "batch_seq", "attempt", "epoch", "rows", "content_sum", "load_id"]
+    got = sorted(tuple(r) for r in p.index.select(*cols).collect())
+    want = sorted(tuple(r) for r in jobs.fingerprint_batches(spark, sf01).select(*cols).collect())
+    assert got == want
