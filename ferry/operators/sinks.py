@@ -40,6 +40,13 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def shared_root(spark: SparkSession) -> str:
     """Shared folder for the tables a job writes: the checkpoint folder, else the warehouse folder."""
     return checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
@@ -61,15 +68,9 @@ class Warehouse:
         """A fresh warehouse folder for one run, under the session's shared folder."""
         return cls(spark, os.path.join(shared_root(spark), "ferry", f"{name}-{uuid.uuid4().hex}"))
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
     def has_tables(self) -> bool:
         """Whether target tables were published here before."""
-        return self._exists(self.tables)
+        return path_exists(self.spark, self.tables)
 
     def write_quarantine(self, rejects: DataFrame) -> None:
         rejects.write.mode("append").parquet(self.quarantine_path)
@@ -87,7 +88,7 @@ class Warehouse:
         )
 
     def read_log(self) -> DataFrame:
-        if not self._exists(self.log_path):
+        if not path_exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
@@ -116,6 +117,21 @@ class Warehouse:
         if loads is not None:
             self.log(loads, "committed")
 
+    def append_loads(self, rows: DataFrame, loads: DataFrame) -> None:
+        """Add the rows of ``loads`` that are not in the tables yet (appends and inserts).
+
+        Rows carry their ``load_id``; loads already present in the published
+        tables (a retry after a crash before the log entry) are left out, so
+        nothing lands twice and no existing file is rewritten.
+        """
+        present = self.read_targets().select("target_id", "load_id").distinct()
+        new = rows.join(loads.select("target_id", "load_id"), ["target_id", "load_id"], "left_semi").join(
+            present, ["target_id", "load_id"], "left_anti"
+        )
+        self.log(loads, "staged")
+        new.write.mode("append").partitionBy("target_id").parquet(self.tables)
+        self.log(loads, "committed")
+
     def read_targets(self, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:

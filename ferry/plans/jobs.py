@@ -9,6 +9,8 @@ session's shared folder and return what they stored, read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,7 +58,7 @@ def check_loadable(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = _flagged(spark, data_dir)
     wh = Warehouse.for_run(spark, "check_loadable")
     accepted = flagged.where(F.size("reasons") == 0)
-    sync.stored_form(accepted, []).write.mode("overwrite").partitionBy("target_id").parquet(wh.root + "/accepted")
+    sync.stored_form(accepted, []).write.mode("overwrite").partitionBy("target_id").parquet(os.path.join(wh.root, "accepted"))
     rejects = flagged.where(F.size("reasons") > 0).select("target_id", "delivery_id", "attempt", "row_num", "reasons")
     wh.write_quarantine(rejects)
     return wh.read_quarantine().select("target_id", "delivery_id", "attempt", "row_num", "reasons")
@@ -448,7 +450,17 @@ def store_sync(spark: SparkSession, wh: Warehouse, p: sync.Prepared, stored: Dat
         touched = broadcast_if_small(pending.select("target_id").distinct())
         if touched.limit(1).count() > 0:
             wh.write_quarantine(rejects.join(touched, "target_id", "left_semi"))
-            wh.write_targets(stored.join(touched, "target_id", "left_semi"), pending)
+            # Appends, inserts and never-refreshed full-refresh targets only add rows.
+            adds = p.settings.where(F.col("write_mode").isin("append", "insert")).select("target_id").unionByName(
+                p.settings.where(F.col("write_mode") == "truncate_insert").select("target_id")
+                .join(p.starts.select("target_id"), "target_id", "left_anti")
+            )
+            add_loads = pending.join(adds, "target_id", "left_semi")
+            wh.append_loads(stored.join(touched, "target_id", "left_semi"), add_loads)
+            rewrite = pending.join(adds, "target_id", "left_anti")
+            if rewrite.limit(1).count() > 0:
+                ids = broadcast_if_small(rewrite.select("target_id").distinct())
+                wh.write_targets(stored.join(ids, "target_id", "left_semi"), rewrite)
     return wh.read_targets(STORED_SCHEMA)
 
 
@@ -523,7 +535,7 @@ def stream_sync_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = (spark.readStream.schema(read_deliveries(spark, table_path(data_dir, "deliveries")).schema)
               .option("pathGlobFilter", "deliveries.parquet").option("maxFilesPerTrigger", 1).parquet(data_dir))
     query, stored = sync_stream(stream, _t(spark, data_dir, "targets"), _t(spark, data_dir, "target_rows"),
-                                wh.root, wh.root + "/_checkpoint")
+                                wh.root, os.path.join(wh.root, "_checkpoint"))
     query.awaitTermination()
     return stored.current().select(*sync.REPORT_COLUMNS)
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferry.functions import jsontext as J
-from ferry.operators import conform, replay
+from ferry.operators import conform, replay, skew
 from ferry.operators.nested import jsonify_column
 from ferry.session import broadcast_if_small, materialize
 from ferry.sources.tables import (
@@ -60,8 +60,8 @@ def flag_rows(deliveries: DataFrame, settings: DataFrame) -> DataFrame:
     return rows.withColumn("reasons", conform.reasons(rows, columns=DELIVERED_PAYLOAD))
 
 
-#: Column holding the JSON text of a nested delivered column, once rendered.
 def _json_col(name: str) -> str:
+    """Column holding the JSON text of a nested delivered column, once rendered."""
     return f"_json_{name}"
 
 
@@ -75,7 +75,7 @@ def with_rendered_json(rows: DataFrame) -> DataFrame:
     for f in rows.schema.fields:
         if J.is_nested(f.dataType) and f.name in DELIVERED_PAYLOAD:
             out = out.withColumn(_json_col(f.name), J.to_json_text(F.col(f.name), f.dataType, f.name))
-            if J.is_nested(f.dataType) and _has_map(f.dataType):
+            if _has_map(f.dataType):
                 out = out.withColumn(_json_col(f.name) + "_sorted",
                                      J.to_json_text(F.col(f.name), f.dataType, f.name, sort_map_keys=True))
     return out
@@ -117,7 +117,7 @@ def stored_form(rows: DataFrame, keep: list[str]) -> DataFrame:
 
 def key_parts(df: DataFrame, keys: Column) -> Column:
     """Exact text of each key column named in ``keys`` (an array of names), in order."""
-    lookup_cols = [c for c in STORED_PAYLOAD if not c in ("tags", "attrs", "geo", "lines")]
+    lookup_cols = [c for c in STORED_PAYLOAD if c not in ("tags", "attrs", "geo", "lines")]
     return F.transform(keys, lambda n: conform.column_lookup(df, n, lookup_cols, as_text=True))
 
 
@@ -243,7 +243,8 @@ class UpsertResult:
 
 
 def sync_upsert(p: Prepared, targets: DataFrame, target_rows: DataFrame,
-                row_identity: list[str] | None = ROW_IDENTITY, check_keys: bool = True) -> UpsertResult:
+                row_identity: list[str] | None = ROW_IDENTITY, check_keys: bool = True,
+                hot_key_rows: int = skew.HOT_KEY_ROWS) -> UpsertResult:
     """Stored rows of the upsert targets afterwards, with per-key merge facts.
 
     Exact repeated rows of a delivery count once (``row_identity`` names the
@@ -272,7 +273,8 @@ def sync_upsert(p: Prepared, targets: DataFrame, target_rows: DataFrame,
     per_key = per_key.join(t_counts, ["target_id", "key"], "left").join(settings, "target_id")
     per_key = per_key.withColumn("upd", update_columns(F.col("update_cols"), F.col("conflict_keys")))
 
-    matched = t.join(per_key.select("target_id", "key", "last", "upd"), ["target_id", "key"], "left")
+    hot = skew.hot_keys(t_counts, ["target_id", "key"], "n_target", hot_key_rows)
+    matched = skew.salted_join(t, per_key.select("target_id", "key", "last", "upd"), ["target_id", "key"], "left", hot)
     hit = F.col("last").isNotNull() & ~F.col("null_key")
     changed = [
         F.when(hit & F.array_contains("upd", c), F.col("last")[c]).otherwise(F.col(c)).alias(c) for c in STORED_PAYLOAD

@@ -1,5 +1,7 @@
 """Jobs against their reference SQL, run in DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from ferry.plans import jobs
@@ -31,11 +33,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, job, sql, scale):
-    import os
-
-    from conftest import data_root
-
-    data_dir = os.path.join(data_root(), scale)
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     got = bag(job(spark, data_dir).collect())
     want = bag(duckdb_rows(data_dir, sql))
     assert got == want

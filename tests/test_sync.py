@@ -221,11 +221,13 @@ def test_each_mode_alone(prepared, mode, fn):
     assert _got(fn(p, targets, target_rows)) == expected
 
 
-def test_upsert_alone(prepared):
+@pytest.mark.parametrize("hot_key_rows", [1_000_000, 1])
+def test_upsert_alone(prepared, hot_key_rows):
     targets, target_rows, p = prepared
     ids = {t[0] for t in TARGETS if t[1] == "upsert"}
     expected = Counter({k: v for k, v in simulate().items() if k[0] in ids})
-    assert _got(sync.sync_upsert(p, targets, target_rows).stored) == expected
+    got = sync.sync_upsert(p, targets, target_rows, hot_key_rows=hot_key_rows).stored
+    assert _got(got) == expected
 
 
 def test_differing_rows_with_one_key_fail_upsert(spark):
@@ -279,3 +281,29 @@ def test_merge_outcomes_match_sequential_counts(prepared):
     got = {r.target_id: (r.applied, r.skipped, r.inserted, r.updated, r.rows_after)
            for r in sync.merge_outcomes(p, targets, target_rows).collect()}
     assert got == simulate_upsert_counts()
+
+
+def test_incremental_sync_into_one_warehouse(spark):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from ferry.operators.sinks import Warehouse
+    from ferry.plans.jobs import store_sync
+
+    targets, deliveries, target_rows = _frames(spark)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    early = deliveries.where(F.col("delivered_at") <= F.lit(T0 + dt.timedelta(minutes=2)))
+    p1 = sync.prepare(early, targets)
+    store_sync(spark, wh, p1, sync.sync_all(p1, targets, target_rows), None)
+    p2 = sync.prepare(deliveries, targets)
+    full = sync.sync_all(p2, targets, target_rows)
+    store_sync(spark, wh, p2, full, None)
+    assert _got(wh.read_targets()) == _got(full) == simulate()
+    # A third run over the same deliveries commits nothing new and changes nothing.
+    before = wh.committed().count()
+    store_sync(spark, wh, p2, full, None)
+    assert wh.committed().count() == before
+    assert _got(wh.read_targets()) == simulate()
+    assert os.path.isdir(wh.tables)
