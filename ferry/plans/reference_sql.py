@@ -193,3 +193,58 @@ WHERE NOT (b.doc_id < 500)
 EVENTS_REPLAY_SQL = """
 SELECT (event_id % 4 + 1)::BIGINT AS batch_seq, count(*) AS rows_loaded FROM events GROUP BY 1
 """
+
+# Delivered columns that can be named in a target's settings (all but the nested ones as text).
+_DELIVERY_COLUMNS = [
+    "delivery_id", "target_id", "run_id", "stream_id", "batch_seq", "attempt", "row_num", "delivered_at",
+    "record_key", "region_code", "status", "amount", "counter_u64", "score", "ratio", "event_time", "local_time",
+    "event_date", "hold_us", "blob", "note", "props", "tags", "attrs", "geo", "lines",
+]
+_NESTED = {"tags", "attrs", "geo", "lines"}
+
+NOT_NULL_VIOLATIONS_SQL = """
+WITH w AS (SELECT DISTINCT target_id, unnest(not_null_cols) AS column_name FROM targets)
+SELECT w.target_id, w.column_name,
+       (SELECT count(*) FROM deliveries d WHERE d.target_id = w.target_id
+          AND CASE w.column_name """ + " ".join(f"WHEN '{c}' THEN d.{c} IS NULL" for c in _DELIVERY_COLUMNS) + """
+              ELSE false END) AS null_rows
+FROM w
+"""
+
+BATCH_KEY_CONFLICTS_SQL = """
+WITH t AS (SELECT target_id, conflict_keys FROM targets
+           WHERE write_mode IN ('upsert', 'insert') AND conflict_keys IS NOT NULL),
+d AS (SELECT DISTINCT ON (d.target_id, d.delivery_id, d.attempt) d.*, t.conflict_keys
+      FROM deliveries d JOIN t USING (target_id)),
+k AS (SELECT target_id, run_id, stream_id, batch_seq, attempt,
+             list_transform(conflict_keys, lambda n: CASE n """ + " ".join(
+    f"WHEN '{c}' THEN {c}::VARCHAR" for c in _DELIVERY_COLUMNS if c not in _NESTED) + """ END) AS parts
+      FROM d)
+SELECT target_id, run_id, stream_id, batch_seq, attempt, array_to_string(parts, '|') AS key_text, count(*) AS rows
+FROM k WHERE len(list_filter(parts, lambda x: x IS NULL)) = 0
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+DECIMAL_TIERS_SQL = """
+WITH d AS (
+  SELECT d.target_id, d.amount::VARCHAR AS a, t.amount_precision AS p, t.amount_scale AS s
+  FROM deliveries d JOIN targets t USING (target_id) WHERE d.amount IS NOT NULL
+), f AS (
+  SELECT target_id,
+         regexp_full_match(coalesce(substr(split_part(a, '.', 2), s + 1), ''), '0*')
+           AND length(ltrim(split_part(ltrim(a, '-'), '.', 1), '0')) <= p - s AS fits
+  FROM d
+)
+SELECT t.target_id,
+       CASE WHEN p < 1 OR s > p THEN NULL
+            WHEN p <= 38 AND s <= 9 AND p - s <= 29 THEN 'NUMERIC(' || p || ', ' || s || ')'
+            WHEN p <= 76 AND s <= 38 AND p - s <= 38 THEN 'BIGNUMERIC(' || p || ', ' || s || ')' END AS declared_type,
+       CASE WHEN p < 1 OR s > p THEN 'invalid shape'
+            WHEN (p <= 38 AND s <= 9 AND p - s <= 29) OR (p <= 76 AND s <= 38 AND p - s <= 38) THEN NULL
+            ELSE 'no lossless type' END AS reason,
+       count(*) FILTER (WHERE f.fits) AS rows_fit,
+       count(*) FILTER (WHERE NOT f.fits) AS rows_lost
+FROM (SELECT target_id, amount_precision AS p, amount_scale AS s FROM targets) t
+LEFT JOIN f USING (target_id)
+GROUP BY ALL
+"""

@@ -27,6 +27,9 @@ CASES = [
     (jobs.daily_counts_map_json, R.DAILY_COUNTS_SQL),
     (jobs.pending_batches_after_stop, R.PENDING_BATCHES_SQL),
     (jobs.conform_and_append_lineitem, R.LINEITEM_CONFORMED_SQL),
+    (jobs.not_null_violations, R.NOT_NULL_VIOLATIONS_SQL),
+    (jobs.batch_key_conflicts, R.BATCH_KEY_CONFLICTS_SQL),
+    (jobs.fit_decimal_tiers, R.DECIMAL_TIERS_SQL),
 ]
 
 
