@@ -1,0 +1 @@
+"""Column expressions: JSON text of any Spark value and warehouse type rules."""

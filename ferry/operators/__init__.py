@@ -1,0 +1 @@
+"""DataFrame operators: conformance, nested values, merges, replay safety and sinks."""

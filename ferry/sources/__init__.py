@@ -1,0 +1 @@
+"""Scans, declared-schema reads, key-range extraction and catalog discovery."""

@@ -1,0 +1 @@
+"""Structured Streaming loaders that survive stops and restarts."""
