@@ -78,6 +78,23 @@ def read_table(spark: SparkSession, source: str, columns: list[str] | None = Non
     return df.select(*columns) if columns else df
 
 
+def read_jdbc(spark: SparkSession, url: str, table: str, key: str | None = None, lower: int | None = None,
+              upper: int | None = None, partitions: int | None = None, **options: str) -> DataFrame:
+    """Scan a table over JDBC, split into ``partitions`` key ranges when ``key`` is given.
+
+    Each partition is one range query on ``key`` (a numeric column), so the
+    source is read in parallel and filters and column selections on the frame
+    are pushed into the queries.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    if key is not None:
+        reader = (reader.option("partitionColumn", key).option("lowerBound", str(lower))
+                  .option("upperBound", str(upper)).option("numPartitions", str(partitions or 1)))
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load()
+
+
 def _strip_nullability(dt: T.DataType) -> T.DataType:
     if isinstance(dt, T.StructType):
         return T.StructType([T.StructField(f.name, _strip_nullability(f.dataType)) for f in dt.fields])
