@@ -102,18 +102,30 @@ class Warehouse:
         stored.write.mode("overwrite").partitionBy("target_id").parquet(path)
         return path
 
-    def publish(self, stage_path: str) -> None:
+    def publish(self, stage_path: str, schema: T.StructType | None = None) -> None:
         """Replace the partitions of the targets present in the stage with its rows."""
-        staged = self.spark.read.parquet(stage_path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        staged = reader.parquet(stage_path)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("target_id").parquet(self.tables))
 
-    def write_targets(self, stored: DataFrame, loads: DataFrame | None = None) -> None:
-        """Stage, log as staged, publish, log as committed."""
+    def write_targets(self, stored: DataFrame, loads: DataFrame | None = None,
+                      replaced: list[int] | None = None) -> None:
+        """Stage, log as staged, publish, log as committed.
+
+        ``replaced`` lists targets whose whole contents the result replaces; one that
+        has no rows left is emptied (its partition is overwritten with no rows).
+        """
         path = self.stage(stored)
         if loads is not None:
             self.log(loads, "staged")
-        self.publish(path)
+        self.publish(path, stored.schema)
+        if replaced:
+            staged = self.spark.read.schema(stored.schema).parquet(path)
+            staged_ids = {r.target_id for r in staged.select("target_id").distinct().collect()}
+            empty = self.spark.createDataFrame([], stored.drop("target_id").schema)
+            for tid in sorted(set(replaced) - staged_ids):
+                empty.write.mode("overwrite").parquet(os.path.join(self.tables, f"target_id={tid}"))
         if loads is not None:
             self.log(loads, "committed")
 

@@ -458,9 +458,9 @@ def store_sync(spark: SparkSession, wh: Warehouse, p: sync.Prepared, stored: Dat
             add_loads = pending.join(adds, "target_id", "left_semi")
             wh.append_loads(stored.join(touched, "target_id", "left_semi"), add_loads)
             rewrite = pending.join(adds, "target_id", "left_anti")
-            if rewrite.limit(1).count() > 0:
-                ids = broadcast_if_small(rewrite.select("target_id").distinct())
-                wh.write_targets(stored.join(ids, "target_id", "left_semi"), rewrite)
+            ids = [r.target_id for r in rewrite.select("target_id").distinct().collect()]
+            if ids:
+                wh.write_targets(stored.where(F.col("target_id").isin(ids)), rewrite, replaced=ids)
     return wh.read_targets(STORED_SCHEMA)
 
 

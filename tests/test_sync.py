@@ -307,3 +307,27 @@ def test_incremental_sync_into_one_warehouse(spark):
     assert wh.committed().count() == before
     assert _got(wh.read_targets()) == simulate()
     assert os.path.isdir(wh.tables)
+
+
+def test_refresh_to_empty_empties_the_published_target(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from ferry.operators.sinks import Warehouse
+    from ferry.plans.jobs import store_sync
+
+    targets, deliveries, target_rows = _frames(spark)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    p1 = sync.prepare(deliveries, targets)
+    store_sync(spark, wh, p1, sync.sync_all(p1, targets, target_rows), None)
+    assert wh.read_targets().where(F.col("target_id") == 2).count() > 0
+    # A restart of target 2 whose batch 1 holds only a rejected row: the refresh leaves it empty.
+    restart = [Row(**{**d, "run_id": "r3", "attempt": 1, "batch_seq": 1, "counter_u64": Decimal(2 ** 63),
+                      "delivered_at": T0 + dt.timedelta(hours=1)})
+               for d in _delivery_rows() if d["target_id"] == 2][:1]
+    more = deliveries.unionByName(spark.createDataFrame(restart, DELIVERIES_SCHEMA))
+    p2 = sync.prepare(more, targets)
+    store_sync(spark, wh, p2, sync.sync_all(p2, targets, target_rows), None)
+    assert wh.read_targets().where(F.col("target_id") == 2).count() == 0
+    assert wh.read_targets().where(F.col("target_id") == 1).count() > 0
