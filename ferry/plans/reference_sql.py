@@ -248,3 +248,83 @@ FROM (SELECT target_id, amount_precision AS p, amount_scale AS s FROM targets) t
 LEFT JOIN f USING (target_id)
 GROUP BY ALL
 """
+
+_DISCOVERED_COLUMN_ROWS = """
+  SELECT c.* FROM catalog_columns c
+  WHERE EXISTS (SELECT 1 FROM catalog_tables t JOIN catalog_schemata s
+                  ON t.table_catalog = s.catalog_name AND t.table_schema = s.schema_name
+                WHERE s.schema_name <> 'INFORMATION_SCHEMA' AND t.table_catalog = c.table_catalog
+                  AND t.table_schema = c.table_schema AND t.table_name = c.table_name)
+"""
+
+_TYPED_COLUMNS = """
+WITH c AS (""" + _DISCOVERED_COLUMN_ROWS + """),
+dec AS (
+  SELECT c.*,
+         CASE WHEN data_type IN ('NUMERIC', 'DECIMAL') THEN 38
+              WHEN data_type IN ('BIGNUMERIC', 'BIGDECIMAL') THEN 76
+              WHEN regexp_full_match(data_type, '(NUMERIC|DECIMAL|BIGNUMERIC|BIGDECIMAL)\\(\\s*[0-9]+\\s*(,\\s*[0-9]+\\s*)?\\)')
+                THEN regexp_extract(data_type, '\\(\\s*([0-9]+)', 1)::INT END AS p,
+         CASE WHEN data_type IN ('NUMERIC', 'DECIMAL') THEN 9
+              WHEN data_type IN ('BIGNUMERIC', 'BIGDECIMAL') THEN 38
+              WHEN regexp_full_match(data_type, '(NUMERIC|DECIMAL|BIGNUMERIC|BIGDECIMAL)\\(\\s*[0-9]+\\s*(,\\s*[0-9]+\\s*)?\\)')
+                THEN coalesce(nullif(regexp_extract(data_type, ',\\s*([0-9]+)\\s*\\)', 1), '')::INT, 0) END AS s
+  FROM c
+), typed AS (
+  SELECT dec.*,
+         CASE WHEN data_type IN ('INT64', 'INT', 'SMALLINT', 'INTEGER', 'BIGINT', 'TINYINT', 'BYTEINT') THEN 'bigint'
+              WHEN data_type IN ('FLOAT64', 'FLOAT') THEN 'double'
+              WHEN data_type IN ('BOOL', 'BOOLEAN') THEN 'boolean'
+              WHEN data_type IN ('STRING', 'GEOGRAPHY', 'INTERVAL', 'TIME', 'JSON')
+                OR regexp_full_match(data_type, 'STRING\\(\\s*[0-9]+\\s*\\)')
+                OR regexp_full_match(data_type, '(ARRAY|STRUCT|RANGE)<.*>') THEN 'string'
+              WHEN data_type = 'BYTES' OR regexp_full_match(data_type, 'BYTES\\(\\s*[0-9]+\\s*\\)') THEN 'binary'
+              WHEN data_type = 'DATE' THEN 'date'
+              WHEN data_type = 'DATETIME' THEN 'timestamp_ntz'
+              WHEN data_type = 'TIMESTAMP' THEN 'timestamp'
+              WHEN p IS NOT NULL THEN CASE WHEN p <= 38 THEN 'decimal(' || p || ',' || s || ')' ELSE 'string' END
+         END AS spark_type
+  FROM dec
+), planned AS (
+  SELECT typed.*,
+         CASE WHEN spark_type IS NULL THEN NULL
+              WHEN data_type = 'TIME' THEN 'TIME'
+              WHEN p IS NOT NULL THEN
+                CASE WHEN p < 1 OR s > p THEN NULL
+                     WHEN p <= 38 AND s <= 9 AND p - s <= 29 THEN 'NUMERIC(' || p || ', ' || s || ')'
+                     WHEN p <= 76 AND s <= 38 AND p - s <= 38 THEN 'BIGNUMERIC(' || p || ', ' || s || ')' END
+              ELSE CASE spark_type WHEN 'bigint' THEN 'INT64' WHEN 'double' THEN 'FLOAT64' WHEN 'boolean' THEN 'BOOL'
+                                   WHEN 'binary' THEN 'BYTES' WHEN 'date' THEN 'DATE'
+                                   WHEN 'timestamp_ntz' THEN 'DATETIME' WHEN 'timestamp' THEN 'TIMESTAMP'
+                                   ELSE 'STRING' END
+         END AS target_type,
+         CASE WHEN spark_type IS NULL THEN 'unknown type'
+              WHEN data_type = 'TIME' THEN NULL
+              WHEN p IS NOT NULL THEN
+                CASE WHEN p < 1 OR s > p THEN 'invalid shape'
+                     WHEN (p <= 38 AND s <= 9 AND p - s <= 29) OR (p <= 76 AND s <= 38 AND p - s <= 38) THEN NULL
+                     ELSE 'no lossless type' END
+         END AS reason
+  FROM typed
+)
+"""
+
+SOURCE_TYPE_MAP_SQL = _TYPED_COLUMNS + """
+SELECT table_catalog, table_schema, table_name, column_name, data_type, spark_type, spark_type IS NOT NULL AS is_known
+FROM planned
+"""
+
+MIGRATION_PLAN_SQL = _TYPED_COLUMNS + """
+SELECT table_catalog, table_schema, table_name, column_name, target_type, reason FROM planned
+"""
+
+TYPE_INVENTORY_SQL = _TYPED_COLUMNS + """
+SELECT table_catalog, table_schema, spark_type, count(*) AS columns, count(DISTINCT table_name) AS tables
+FROM planned GROUP BY ALL
+"""
+
+UNLOADABLE_COLUMNS_SQL = _TYPED_COLUMNS + """
+SELECT table_catalog, table_schema, table_name, list(column_name ORDER BY ordinal_position) AS columns,
+       list(DISTINCT reason ORDER BY reason) AS reasons
+FROM planned WHERE reason IS NOT NULL GROUP BY ALL
+"""

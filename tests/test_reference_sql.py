@@ -30,6 +30,10 @@ CASES = [
     (jobs.not_null_violations, R.NOT_NULL_VIOLATIONS_SQL),
     (jobs.batch_key_conflicts, R.BATCH_KEY_CONFLICTS_SQL),
     (jobs.fit_decimal_tiers, R.DECIMAL_TIERS_SQL),
+    (jobs.source_type_map, R.SOURCE_TYPE_MAP_SQL),
+    (jobs.plan_migration, R.MIGRATION_PLAN_SQL),
+    (jobs.type_inventory_by_dataset, R.TYPE_INVENTORY_SQL),
+    (jobs.unloadable_columns_by_table, R.UNLOADABLE_COLUMNS_SQL),
 ]
 
 
