@@ -328,3 +328,49 @@ SELECT table_catalog, table_schema, table_name, list(column_name ORDER BY ordina
        list(DISTINCT reason ORDER BY reason) AS reasons
 FROM planned WHERE reason IS NOT NULL GROUP BY ALL
 """
+
+_KEY_TEXT_CASES = " ".join(f"WHEN '{c}' THEN {c}::VARCHAR" for c in _DELIVERY_COLUMNS if c not in _NESTED)
+_NULL_CASES = " ".join(f"WHEN '{c}' THEN d.{c} IS NULL" for c in _DELIVERY_COLUMNS)
+
+_REASONED_ROWS = """
+WITH d AS (
+  SELECT d.*, t.amount_precision AS p, t.amount_scale AS s, t.not_null_cols, d.amount::VARCHAR AS a
+  FROM deliveries d LEFT JOIN targets t USING (target_id)
+), r AS (
+  SELECT target_id, delivery_id, attempt, row_num,
+         list_sort(list_distinct(list_filter(
+           [CASE WHEN counter_u64 >= 9223372036854775808 THEN 'counter_u64: overflow' END,
+            CASE WHEN amount IS NOT NULL AND NOT (
+                   regexp_full_match(coalesce(substr(split_part(a, '.', 2), s + 1), ''), '0*')
+                   AND length(ltrim(split_part(ltrim(a, '-'), '.', 1), '0')) <= p - s)
+                 THEN 'amount: does not fit' END]
+           || list_transform(list_filter(coalesce(not_null_cols, []), lambda n: CASE n """ + _NULL_CASES + """ ELSE false END),
+                             lambda n: n || ': not null'),
+           lambda x: x IS NOT NULL))) AS reasons
+  FROM d
+)
+"""
+
+REJECTED_ROWS_SQL = _REASONED_ROWS + """
+SELECT target_id, delivery_id, attempt, row_num, reasons FROM r WHERE len(reasons) > 0
+"""
+
+REJECT_SUMMARY_SQL = _REASONED_ROWS + """
+SELECT target_id, reason, count(*) AS rows FROM (SELECT target_id, unnest(reasons) AS reason FROM r) GROUP BY ALL
+"""
+
+LATEST_PER_KEY_SQL = """
+WITH t AS (SELECT target_id, conflict_keys FROM targets WHERE conflict_keys IS NOT NULL),
+k AS (
+  SELECT d.*, list_transform(t.conflict_keys, lambda n: CASE n """ + _KEY_TEXT_CASES + """ END) AS parts
+  FROM deliveries d JOIN t USING (target_id)
+), f AS (SELECT *, len(list_filter(parts, lambda x: x IS NULL)) > 0 AS null_key FROM k)
+SELECT target_id, run_id, stream_id, batch_seq, attempt, row_num, delivery_id, record_key, region_code
+FROM (SELECT *, row_number() OVER (PARTITION BY target_id, run_id, stream_id, batch_seq, attempt, parts
+                                   ORDER BY row_num DESC) AS rn
+      FROM f WHERE NOT null_key)
+WHERE rn = 1
+UNION ALL
+SELECT target_id, run_id, stream_id, batch_seq, attempt, row_num, delivery_id, record_key, region_code
+FROM f WHERE null_key
+"""

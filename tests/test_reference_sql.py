@@ -34,6 +34,9 @@ CASES = [
     (jobs.plan_migration, R.MIGRATION_PLAN_SQL),
     (jobs.type_inventory_by_dataset, R.TYPE_INVENTORY_SQL),
     (jobs.unloadable_columns_by_table, R.UNLOADABLE_COLUMNS_SQL),
+    (jobs.check_loadable, R.REJECTED_ROWS_SQL),
+    (jobs.reject_summary, R.REJECT_SUMMARY_SQL),
+    (jobs.keep_latest_per_key, R.LATEST_PER_KEY_SQL),
 ]
 
 
