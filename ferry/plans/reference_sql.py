@@ -374,3 +374,80 @@ UNION ALL
 SELECT target_id, run_id, stream_id, batch_seq, attempt, row_num, delivery_id, record_key, region_code
 FROM f WHERE null_key
 """
+
+_CONTENT_COLUMNS = [c for c in _DELIVERY_COLUMNS if c not in ("attempt", "delivered_at")]
+
+_DELIVERY_CONTENTS = """
+  SELECT target_id, run_id, stream_id, batch_seq, attempt, min(delivered_at) AS first_at, count(*) AS n,
+         sum(hash((""" + ", ".join(_CONTENT_COLUMNS) + """))::HUGEINT) AS h
+  FROM deliveries GROUP BY target_id, run_id, stream_id, batch_seq, attempt
+"""
+
+REDELIVERIES_SQL = """
+WITH per AS (""" + _DELIVERY_CONTENTS + """)
+SELECT target_id, run_id, stream_id, batch_seq, count(DISTINCT attempt) AS deliveries,
+       count(DISTINCT (n, h)) AS contents, max(n) AS rows_max
+FROM per GROUP BY ALL HAVING count(DISTINCT attempt) >= 2
+"""
+
+APPEND_TARGETS_SQL = """
+WITH d AS (
+  SELECT d.*, t.amount_precision AS p, t.amount_scale AS s, t.not_null_cols, d.amount::VARCHAR AS a
+  FROM deliveries d JOIN targets t USING (target_id) WHERE t.write_mode = 'append'
+), accepted AS (
+  SELECT * FROM d
+  WHERE NOT coalesce(counter_u64 >= 9223372036854775808, false)
+    AND (amount IS NULL OR (regexp_full_match(coalesce(substr(split_part(a, '.', 2), s + 1), ''), '0*')
+                            AND length(ltrim(split_part(ltrim(a, '-'), '.', 1), '0')) <= p - s))
+    AND len(list_filter(coalesce(not_null_cols, []), lambda n: CASE n """ + " ".join(
+    f"WHEN '{c}' THEN {c} IS NULL" for c in _DELIVERY_COLUMNS) + """ ELSE false END)) = 0
+), per AS (""" + _DELIVERY_CONTENTS + """), firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY target_id, run_id, stream_id, batch_seq, n, h
+                                              ORDER BY first_at, run_id, stream_id, batch_seq, attempt) AS rn
+                FROM per)
+  WHERE rn = 1
+)
+SELECT target_id, record_key, region_code, status, amount, counter_u64, event_time, note
+FROM target_rows WHERE target_id IN (SELECT target_id FROM targets WHERE write_mode = 'append')
+UNION ALL
+SELECT a.target_id, a.record_key, a.region_code, a.status, a.amount, a.counter_u64::BIGINT, a.event_time, a.note
+FROM accepted a JOIN firsts f USING (target_id, run_id, stream_id, batch_seq, attempt)
+"""
+
+
+def _accepted_rows(mode: str) -> str:
+    """Delivered rows of ``mode`` targets that pass every loadability check."""
+    return """
+  SELECT d.* FROM (SELECT d.*, t.amount_precision AS p, t.amount_scale AS s, t.not_null_cols,
+                          d.amount::VARCHAR AS a
+                   FROM deliveries d JOIN targets t USING (target_id) WHERE t.write_mode = '""" + mode + """') d
+  WHERE NOT coalesce(counter_u64 >= 9223372036854775808, false)
+    AND (amount IS NULL OR (regexp_full_match(coalesce(substr(split_part(a, '.', 2), s + 1), ''), '0*')
+                            AND length(ltrim(split_part(ltrim(a, '-'), '.', 1), '0')) <= p - s))
+    AND len(list_filter(coalesce(not_null_cols, []), lambda n: CASE n """ + " ".join(
+        f"WHEN '{c}' THEN {c} IS NULL" for c in _DELIVERY_COLUMNS) + """ ELSE false END)) = 0
+"""
+
+
+FULL_REFRESH_TARGETS_SQL = """
+WITH accepted AS (""" + _accepted_rows("truncate_insert") + """),
+per AS (""" + _DELIVERY_CONTENTS + """),
+refresh AS (SELECT per.* FROM per JOIN targets t USING (target_id) WHERE t.write_mode = 'truncate_insert'),
+starts AS (SELECT target_id, max((first_at, run_id, stream_id, batch_seq, attempt)) AS l
+           FROM refresh WHERE batch_seq = 1 GROUP BY target_id),
+eligible AS (SELECT r.* FROM refresh r LEFT JOIN starts s USING (target_id)
+             WHERE s.l IS NULL OR (r.first_at, r.run_id, r.stream_id, r.batch_seq, r.attempt) >= s.l),
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY target_id, run_id, stream_id, batch_seq, n, h
+                                              ORDER BY first_at, run_id, stream_id, batch_seq, attempt) AS rn
+                 FROM eligible)
+  WHERE rn = 1
+)
+SELECT target_id, record_key, region_code, status, amount, counter_u64, event_time, note
+FROM target_rows
+WHERE target_id IN (SELECT target_id FROM targets WHERE write_mode = 'truncate_insert')
+  AND target_id NOT IN (SELECT target_id FROM starts)
+UNION ALL
+SELECT a.target_id, a.record_key, a.region_code, a.status, a.amount, a.counter_u64::BIGINT, a.event_time, a.note
+FROM accepted a JOIN firsts f USING (target_id, run_id, stream_id, batch_seq, attempt)
+"""

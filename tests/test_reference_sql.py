@@ -37,6 +37,9 @@ CASES = [
     (jobs.check_loadable, R.REJECTED_ROWS_SQL),
     (jobs.reject_summary, R.REJECT_SUMMARY_SQL),
     (jobs.keep_latest_per_key, R.LATEST_PER_KEY_SQL),
+    (jobs.redelivery_report, R.REDELIVERIES_SQL),
+    (jobs.sync_append_targets, R.APPEND_TARGETS_SQL),
+    (jobs.sync_full_refresh_targets, R.FULL_REFRESH_TARGETS_SQL),
 ]
 
 
