@@ -209,11 +209,13 @@ def _catalog(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def discover_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Datasets, tables and views of the catalog, without the system schema."""
     c = _catalog(spark, data_dir)
     return catalog.discover_tables(c["catalog_schemata"], c["catalog_tables"])
 
 
 def discover_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the discovered tables with nullability and primary-key position."""
     c = _catalog(spark, data_dir)
     return catalog.discover_columns(c["catalog_schemata"], c["catalog_tables"], c["catalog_columns"],
                                     c["catalog_constraints"], c["catalog_key_usage"])
@@ -225,29 +227,35 @@ def _discovered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_type_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spark read type of every discovered column, by the warehouse read rules."""
     return catalog.source_type_map(_discovered(spark, data_dir))
 
 
 def plan_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse type each discovered column would be created with on load, or why it cannot load."""
     return catalog.plan_migration(_discovered(spark, data_dir))
 
 
 def type_inventory_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column and table counts per dataset and read type, to size a migration."""
     return catalog.type_inventory(source_type_map(spark, data_dir))
 
 
 def keyless_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base tables without a declared primary key (synced by whole-row dedup or append)."""
     c = _catalog(spark, data_dir)
     return catalog.keyless_base_tables(c["catalog_schemata"], c["catalog_tables"], c["catalog_columns"],
                                        c["catalog_constraints"])
 
 
 def primary_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary-key columns of each keyed table in key order, for use as merge keys."""
     c = _catalog(spark, data_dir)
     return catalog.primary_key_columns(c["catalog_constraints"], c["catalog_key_usage"])
 
 
 def unloadable_columns_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, the columns that cannot load and the distinct reasons."""
     return catalog.unloadable_columns(_discovered(spark, data_dir))
 
 
@@ -375,6 +383,7 @@ def orders_content_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_final_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final state of every logged load despite repeated and late entries."""
     return replay.final_load_states(_t(spark, data_dir, "load_log"))
 
 
@@ -406,6 +415,7 @@ def target_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches delivered more than once and how many distinct contents they carried."""
     return replay.redeliveries(_index(spark, data_dir))
 
 
@@ -469,24 +479,28 @@ def _store(spark: SparkSession, name: str, p: sync.Prepared, stored: DataFrame,
 
 
 def sync_append_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append targets after loading each distinct batch content once; stored rows read back."""
     targets, target_rows, p = _sync_inputs(spark, data_dir)
     stored = _store(spark, "sync_append", p, sync.sync_append(p, targets, target_rows), "append")
     return stored.select(*sync.REPORT_COLUMNS)
 
 
 def sync_full_refresh_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full-refresh targets after their latest refresh and the batches that followed it."""
     targets, target_rows, p = _sync_inputs(spark, data_dir)
     stored = _store(spark, "sync_full_refresh", p, sync.sync_full_refresh(p, targets, target_rows), "truncate_insert")
     return stored.select(*sync.REPORT_COLUMNS)
 
 
 def sync_upsert_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert targets after merging their deliveries in order on the conflict keys."""
     targets, target_rows, p = _sync_inputs(spark, data_dir)
     stored = _store(spark, "sync_upsert", p, sync.sync_upsert(p, targets, target_rows).stored, "upsert")
     return stored.select(*sync.REPORT_COLUMNS)
 
 
 def sync_insert_if_absent_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert targets after adding only rows whose key (or whole row, when keyless) is new."""
     targets, target_rows, p = _sync_inputs(spark, data_dir)
     stored = _store(spark, "sync_insert", p, sync.sync_insert_if_absent(p, targets, target_rows), "insert")
     return stored.select(*sync.REPORT_COLUMNS)
@@ -500,11 +514,13 @@ def sync_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upsert target: deliveries applied and skipped, rows inserted and updated, rows after."""
     targets, target_rows, p = _sync_inputs(spark, data_dir)
     return sync.merge_outcomes(p, targets, target_rows)
 
 
 def refresh_restart_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per full-refresh target: truncations, the last one, and the rows of the final refresh."""
     targets, target_rows, p = _sync_inputs(spark, data_dir)
     return sync.refresh_report(p, targets, target_rows)
 
