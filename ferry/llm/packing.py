@@ -9,6 +9,7 @@ their rank within a length.  The plan's size depends on the capacity, not on the
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -25,11 +26,13 @@ from tokenizers import Tokenizer
 from ferry.llm.batches import text_slices
 from ferry.session import materialize
 
-#: Words whose ids a Python worker remembers; it forgets all of them beyond that.
-REMEMBERED_WORDS = 1_200_000
+#: Words, and words with their punctuation, whose ids a Python worker remembers; beyond that it starts anew.
+REMEMBERED_WORDS = 1_000_000
+REMEMBERED_CHUNKS = 400_000
 #: Ranks within a length are counted in this many parts, so that a very common length is shared out.
 RANK_PARTS = 64
-_BEYOND_LATIN = regex.compile(r"[^\x00-ɏ]")
+#: Beyond Latin letters, or a control character that libraries disagree on as white space.
+_BEYOND_LATIN = re.compile(r"[^\x00-\x1b\x20-\u024f]")
 _loaded: dict[int, WordTokenizer] = {}
 
 
@@ -44,33 +47,55 @@ class WordTokenizer:
     def __init__(self, spec: str) -> None:
         self.whole = Tokenizer.from_str(spec)
         self.whole.encode_special_tokens = True
-        self.ids: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.chunks: dict[str, bytes] = {}
+        self.pattern = None
         rules = json.loads(spec)
         steps = [s.get("type") for s in (rules.get("normalizer") or {}).get("normalizers", [])]
         cuts = (rules.get("pre_tokenizer") or {}).get("pretokenizers", [{}])
-        self.pattern = None
-        if steps == ["NFC", "Replace", "Lowercase"] and [c.get("type") for c in cuts] == ["Split", "ByteLevel"] \
+        end = rules["model"].get("end_of_word_suffix")
+        if end and steps == ["NFC", "Replace", "Lowercase"] and [c.get("type") for c in cuts] == ["Split", "ByteLevel"] \
                 and cuts[0]["behavior"] == "Removed" and cuts[0]["invert"]:
             self.pattern = regex.compile(cuts[0]["pattern"]["Regex"])
-            rules |= {"normalizer": None, "pre_tokenizer": cuts[1], "added_tokens": []}
-            self.word = Tokenizer.from_str(json.dumps(rules))
+            blanks = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, cuts[1]]}
+            self.listed = Tokenizer.from_str(json.dumps(rules | {"normalizer": None, "pre_tokenizer": blanks, "added_tokens": []}))
+            self.ends = np.zeros(max(rules["model"]["vocab"].values()) + 1, bool)
+            self.ends[[i for token, i in rules["model"]["vocab"].items() if token.endswith(end)]] = True
+
+    def _learn_words(self, new: list[str]) -> None:
+        """Encode a list of words at once; each word's ids end with an end-of-word token."""
+        ids = np.array(self.listed.encode(" ".join(new), add_special_tokens=False).ids, "<u4")
+        data, ends = ids.tobytes(), (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+        if len(ends) != len(new):
+            raise ValueError("the tokenizer joined or dropped words")
+        self.words.update(zip(new, (data[a:b] for a, b in zip([0, *ends], ends))))
+
+    def _learn_chunks(self, new: set[str]) -> None:
+        parts = {chunk: self.pattern.findall(chunk) for chunk in new}
+        words = {w for p in parts.values() for w in p}
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words.clear()
+        if unknown := list(words.difference(self.words)):
+            self._learn_words(unknown)
+        for chunk, p in parts.items():
+            self.chunks[chunk] = b"".join(map(self.words.__getitem__, p))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        out: list[bytes] = []
-        for text in texts:
+        out: list[bytes | None] = [None] * len(texts)
+        plain = {}
+        for n, text in enumerate(texts):
             if self.pattern is None or _BEYOND_LATIN.search(text):
-                out.append(np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes())
-                continue
-            words = self.pattern.findall(unicodedata.normalize("NFC", text).lower())
-            new = list(set(words).difference(self.ids))
-            if new:
-                if len(self.ids) + len(new) > REMEMBERED_WORDS:
-                    self.ids.clear()
-                    new = list(set(words))
-                for word, e in zip(new, self.word.encode_batch_fast(new, add_special_tokens=False)):
-                    self.ids[word] = np.array(e.ids, "<u4").tobytes()
-            out.append(b"".join(map(self.ids.__getitem__, words)))
+                out[n] = np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            else:
+                plain[n] = (text if text.isascii() else unicodedata.normalize("NFC", text)).lower().split()
+        chunks = set().union(*plain.values())
+        if len(self.chunks) > REMEMBERED_CHUNKS:
+            self.chunks.clear()
+        if new := chunks.difference(self.chunks):
+            self._learn_chunks(new)
+        for n, own in plain.items():
+            out[n] = b"".join(map(self.chunks.__getitem__, own))
         return out
 
 
@@ -102,121 +127,107 @@ def _pieces(batches: Iterator[pa.RecordBatch], spec: Broadcast[str], end_id: int
         yield pa.RecordBatch.from_arrays(arrays, names)
 
 
-def fillings(counts: np.ndarray, room: int, most_waste: int, branches: int) -> list[tuple[int, ...]]:
-    """Undominated ways to fill ``room`` with at most three lengths, least waste first.
+def fillings(left: np.ndarray, room: int, branches: int) -> list[tuple[int, ...]]:
+    """Undominated ways to fill ``room`` from the lengths left, least waste first.
 
-    A filling is dominated if one of its lengths, or two together, could be swapped for
-    one larger length that fits.  The first found is the best fit.
+    One length that fills the room dominates everything, and two or three that fill it
+    dominate all that leaves waste.  Otherwise the fillings around the largest lengths
+    are completed as fully as they can be.
     """
-    free = np.flatnonzero(counts[:room + 1])
-    free = free[free > 0]
+    free = np.flatnonzero(left[1:room + 1]) + 1
     if not len(free):
-        return [()] if room <= most_waste else []
-    if free[-1] == room:
+        return [()]
+    largest = int(free[-1])
+    if largest == room:
         return [(room,)]
-    found = [(room - int(free[-1]), (int(free[-1]),))]
-    for a in free[::-1][:256].tolist():
-        rest = room - a
-        partners = free[: np.searchsorted(free, min(rest, a), "right")]
-        if len(partners) and partners[-1] == a and counts[a] < 2:
-            partners = partners[:-1]
-        if not len(partners):
-            continue
-        b = int(partners[-1])
-        found.append((rest - b, (a, b)))
-        if rest > b:
-            third = partners[: np.searchsorted(partners, rest - b, "right")]
-            if len(third) and (third[-1] != b or counts[b] > 1 + (a == b)):
-                found.append((rest - b - int(third[-1]), (a, b, int(third[-1]))))
-        if min(found)[0] == 0:
-            break
-    found = sorted({f for f in found if f[0] <= most_waste}, key=lambda f: (f[0], len(f[1])))
-    return [f for _, f in found[:branches]]
-
-
-def plan_fillings(counts: dict[int, int], capacity: int, max_steps: int = 60_000,
+    if 2 * largest >= room and (two := _exact_pairs(left, free, room, branches)):
+        return two
+    if 3 * largest < room:
+        times = min(int(left[largest]), (room - 2 * largest) // largest)
+        return [(largest,) * times + rest for rest in _less(left, largest, times, room, branches)]
+    for a in free[::-1][:32].tolist():
+        left[a] -= 1
+        rest = free[free <= min(a, room - a)]
+        two = _exact_pairs(left, rest, room - a, branches)
+        left[a] += 1
+        if two:
+            return [(a, *f) for f in two]
+    found = [(a, *_less(left, a, 1, room, 1)[0]) for a in free[::-1][:branches].tolist()]
+    return sorted(found, key=sum, reverse=True)
+
+
+def _exact_pairs(left: np.ndarray, free: np.ndarray, room: int, most: int) -> list[tuple[int, int]]:
+    other = room - free
+    ok = (other > 0) & (other <= free)
+    free, other = free[ok], other[ok]
+    good = (left[free] > 0) & (left[other] > (other == free))
+    return [(a, room - a) for a in free[good][::-1][:most].tolist()]
+
+
+def _less(left: np.ndarray, length: int, times: int, room: int, branches: int) -> list[tuple[int, ...]]:
+    left[length] -= times
+    rest = fillings(left, room - times * length, branches)
+    left[length] += times
+    return rest
+
+
+def plan_fillings(counts: dict[int, int], capacity: int, more_steps: int = 5_000,
                   branches: int = 4) -> list[tuple[tuple[int, ...], int]]:
     """Fillings and how often to use each, so that all lengths are packed in few sequences.
 
-    Depth-first branch and bound: complete the sequence around the largest length left;
-    give a branch up once its waste exceeds what the best plan so far can lose and still
-    be beaten.  The first descent, by best fit, is the first plan.  Lengths
-    of one size are used in bulk.  The search ends at the bound given by the total length
-    or after ``max_steps`` fillings, with the best plan found.
+    Depth-first branch and bound: complete the sequence around the largest length left, and
+    give a branch up once it wastes too much to beat the best plan so far.  The first
+    descent, by best fit, is the first plan.  A filling is used in bulk, as often as its
+    lengths allow.  The search ends at the bound that the total length gives, or
+    ``more_steps`` fillings after the first plan, with the best plan found.
     """
     left = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
         left[length] = n
     total = int((left * np.arange(capacity + 1)).sum())
     bound = -(-total // capacity)
-    best: list | None = None
-    best_bins, steps = 0, 0
+    best: list[tuple[tuple[int, ...], int]] = []
+    best_size, steps = 0, 0
     plan: list[tuple[tuple[int, ...], int]] = []
+    wasted = [0]
     options: list[list[tuple[int, ...]]] = []
-    wasted, bins = [0], [0]
 
-    def top() -> int:
-        some = np.flatnonzero(left)
-        return int(some[-1]) if len(some) else 0
+    def spare() -> int:
+        """Waste that a plan better than the best may still add."""
+        return capacity * (best_size - 1) - total - wasted[-1] if best else total * capacity
 
     def choices() -> list[tuple[int, ...]]:
-        large = top()
-        left[large] -= 1
-        spare = capacity * (best_bins - 1) - total - wasted[-1] if best is not None else total + capacity
-        found = [(large, *f) for f in complete(capacity - large, spare)]
-        left[large] += 1
-        return found[::-1]
-
-    def complete(room: int, spare: int) -> list[tuple[int, ...]]:
-        out = []
-        for f in fillings(left, room, room, branches):
-            # Three lengths at a time; small ones go on filling what is still open.
-            used = list(f)
-            np.subtract.at(left, used, 1)
-            open_room = room - sum(used)
-            while used and open_room > 0 and left[1:open_room + 1].any():
-                more = fillings(left, open_room, open_room, 1)[0]
-                np.subtract.at(left, list(more), 1)
-                used += more
-                open_room -= sum(more)
-            np.add.at(left, used, 1)
-            if open_room <= spare:
-                out.append((open_room, tuple(used)))
-        return [u for _, u in sorted(out, key=lambda x: (x[0], len(x[1])))]
+        largest = int(np.flatnonzero(left)[-1])
+        return [(largest, *f) for f in _less(left, largest, 1, capacity, branches)][::-1]
 
     if total:
         options.append(choices())
-    while options:
-        if not options[-1] or (best is not None and steps >= max_steps):
+    while options and best_size != bound:
+        if not options[-1] or (best and steps >= more_steps):
             options.pop()
-            if plan and len(plan) > len(options) - 1:
+            if plan:
                 filling, times = plan.pop()
                 np.add.at(left, list(filling), times)
                 wasted.pop()
-                bins.pop()
             continue
         filling = options[-1].pop()
         sizes, need = np.unique(filling, return_counts=True)
-        times = int((left[sizes] // need).min())
         waste = capacity - sum(filling)
-        if best is not None and waste:
-            times = min(times, max(0, (capacity * (best_bins - 1) - total - wasted[-1]) // waste))
+        times = int((left[sizes] // need).min())
+        if waste:
+            times = min(times, max(0, spare() // waste))
         if not times:
             continue
-        steps += 1
+        steps += bool(best)
         np.subtract.at(left, list(filling), times)
         plan.append((filling, times))
         wasted.append(wasted[-1] + waste * times)
-        bins.append(bins[-1] + times)
-        if not left.any():
-            if best is None or bins[-1] < best_bins:
-                best, best_bins = list(plan), bins[-1]
-            if best_bins == bound:
-                break
-            options.append([])
-        else:
+        if left.any():
             options.append(choices())
-    return best or []
+        else:
+            best, best_size = list(plan), sum(n for _, n in plan)
+            options.append([])
+    return best
 
 
 def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1,
