@@ -25,7 +25,10 @@ def jsonify_column(df: DataFrame, name: str, sort_map_keys: bool = False) -> Col
     """One nested column as JSON text, keeping its name, nullability and metadata."""
     field = df.schema[name]
     J.check_json_encodable(field.dataType, name)
-    return J.to_json_text(F.col(name), field.dataType, name, sort_map_keys).alias(name, metadata=field.metadata)
+    text = J.to_json_text(F.col(name), field.dataType, name, sort_map_keys)
+    if not field.nullable:
+        text = F.coalesce(text, F.lit("null"))  # never needed; keeps the column NOT NULL
+    return text.alias(name, metadata=field.metadata)
 
 
 def jsonify_nested(df: DataFrame, sort_map_keys: bool = False) -> DataFrame:

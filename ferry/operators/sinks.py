@@ -5,7 +5,8 @@ Layout under ``root``:
 * ``tables/target_id=<id>/``: the stored rows of each target (Parquet, one
   partition per target);
 * ``stage/<token>/``: a merged result waiting to be published;
-* ``load_log/``: one entry per load and state (``staged``, ``committed``);
+* ``load_log/``: one entry per load and state (``staged``, ``committed``), and one per
+  target once its first contents are published (``created``);
 * ``quarantine/``: rejected rows with their reasons.
 
 Publishing overwrites exactly the partitions of the targets in the stage
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferry.session import checkpoint_dir
+from ferry.session import checkpoint_dir, materialize
 
 LOG_SCHEMA = T.StructType([
     T.StructField("target_id", T.LongType()),
@@ -47,6 +48,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder, on whatever file system it lies."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+
+
 def shared_root(spark: SparkSession) -> str:
     """Shared folder for the tables a job writes: the checkpoint folder, else the warehouse folder."""
     return checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
@@ -73,6 +80,10 @@ class Warehouse:
         return path_exists(self.spark, self.tables)
 
     def write_quarantine(self, rejects: DataFrame) -> None:
+        """Add rejected rows that are not there yet, so that a retry repeats none."""
+        if path_exists(self.spark, self.quarantine_path):
+            keys = ["target_id", "delivery_id", "attempt", "row_num"]
+            rejects = rejects.join(self.read_quarantine().select(*keys).distinct(), keys, "left_anti")
         rejects.write.mode("append").parquet(self.quarantine_path)
 
     def read_quarantine(self) -> DataFrame:
@@ -93,8 +104,15 @@ class Warehouse:
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
     def committed(self) -> DataFrame:
-        """Load ids already committed (a rerun skips them)."""
-        return self.read_log().where(F.col("state") == "committed").select("target_id", "load_id").distinct()
+        """Loads already committed (a rerun skips them).
+
+        A first full-refresh batch that comes again has the same load id and a new epoch.
+        """
+        return self.read_log().where(F.col("state") == "committed").select("target_id", "load_id", "epoch").distinct()
+
+    def created(self) -> list[int]:
+        """Targets whose first contents are published as a whole."""
+        return [r.target_id for r in self.read_log().where(F.col("state") == "created").select("target_id").distinct().collect()]
 
     def stage(self, stored: DataFrame) -> str:
         """Write a result to a fresh stage folder and return its path."""
@@ -132,14 +150,19 @@ class Warehouse:
     def append_loads(self, rows: DataFrame, loads: DataFrame) -> None:
         """Add the rows of ``loads`` that are not in the tables yet (appends and inserts).
 
-        Rows carry their ``load_id``; loads already present in the published
-        tables (a retry after a crash before the log entry) are left out, so
-        nothing lands twice and no existing file is rewritten.
+        Rows carry their ``load_id``.  After a crash before the log entry, a load may be in
+        the tables wholly or in part: only its missing rows are added, so nothing
+        lands twice and no existing file is rewritten.
         """
-        present = self.read_targets().select("target_id", "load_id").distinct()
-        new = rows.join(loads.select("target_id", "load_id"), ["target_id", "load_id"], "left_semi").join(
-            present, ["target_id", "load_id"], "left_anti"
-        )
+        key = ["target_id", "load_id"]
+        new = rows.join(loads.select(*key).distinct(), key, "left_semi")
+        if self.has_tables():
+            stored = self.read_targets(rows.schema).select(*rows.columns)
+            present = stored.join(loads.select(*key).distinct(), key, "left_semi")
+            begun = materialize(present.select(*key).distinct())
+            if not begun.isEmpty():
+                new = new.join(begun, key, "left_anti").unionByName(
+                    new.join(begun, key, "left_semi").select(*rows.columns).exceptAll(present.select(*rows.columns)))
         self.log(loads, "staged")
         new.write.mode("append").partitionBy("target_id").parquet(self.tables)
         self.log(loads, "committed")

@@ -436,7 +436,11 @@ def _sync_inputs(spark: SparkSession, data_dir: str):
 
 
 def _loads(p: sync.Prepared, mode: str | None = None) -> DataFrame:
-    a = p.applied if mode is None else p.applied.where(F.col("write_mode") == mode)
+    """Applied loads, and the refreshes that a later refresh has replaced since, each with its epoch."""
+    columns = ["target_id", "load_id", "run_id", "stream_id", "batch_seq", "epoch", "write_mode", "rows"]
+    replaced = p.index.where("write_mode = 'truncate_insert' AND batch_seq = 1").select(*columns)
+    a = p.applied.select(*columns).unionByName(replaced).dropDuplicates(["target_id", "load_id", "epoch"])
+    a = a if mode is None else a.where(F.col("write_mode") == mode)
     return a.select("target_id", "load_id", "run_id", "stream_id", "batch_seq", "epoch",
                     F.col("write_mode").alias("mode"), F.col("rows").alias("row_count"))
 
@@ -445,18 +449,26 @@ def store_sync(spark: SparkSession, wh: Warehouse, p: sync.Prepared, stored: Dat
     """Quarantine rejects, then publish the targets that have loads not yet committed in ``wh``.
 
     Loads already committed in the warehouse's log are skipped, so running the
-    same deliveries again changes no table.  Returns the stored rows read back.
+    same deliveries again changes no table.  A target whose first contents were not
+    published to the end is written as a whole.  Returns the stored rows read back.
     """
-    loads = _loads(p, mode)
-    pending = loads.join(wh.committed(), ["target_id", "load_id"], "left_anti")
+    pending = materialize(_loads(p, mode).join(wh.committed(), ["target_id", "load_id", "epoch"], "left_anti"))
+    settings = p.settings if mode is None else p.settings.where(F.col("write_mode") == mode)
     rejects = p.rows.where(F.size("reasons") > 0)
     if mode is not None:
         rejects = rejects.where(F.col("write_mode") == mode)
     rejects = rejects.select("target_id", "delivery_id", "attempt", "row_num", "reasons")
-    if not wh.has_tables():
-        wh.write_quarantine(rejects)
-        wh.write_targets(stored, pending)
-    else:
+    known = wh.created()
+    missing = settings.select("target_id").where(~F.col("target_id").isin(known))
+    new = [r.target_id for r in missing.collect()]
+    if new:
+        own = F.col("target_id").isin(new)
+        wh.write_quarantine(rejects.where(own))
+        wh.write_targets(stored if not known else stored.where(own), pending.where(own), replaced=new if known or wh.has_tables() else None)
+        wh.log(missing.select("target_id", *[F.lit(None).alias(c) for c in (
+            "load_id", "run_id", "stream_id", "batch_seq", "epoch", "mode")]), "created")
+        pending, stored = pending.where(~own), stored.where(~own)
+    if known:
         touched = broadcast_if_small(pending.select("target_id").distinct())
         if touched.limit(1).count() > 0:
             wh.write_quarantine(rejects.join(touched, "target_id", "left_semi"))
@@ -548,8 +560,10 @@ def stream_sync_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     from ferry.streaming.stream_sync import sync_stream
 
     wh = Warehouse.for_run(spark, "stream_sync")
-    stream = (spark.readStream.schema(read_deliveries(spark, table_path(data_dir, "deliveries")).schema)
-              .option("pathGlobFilter", "deliveries.parquet").option("maxFilesPerTrigger", 1).parquet(data_dir))
+    path = table_path(data_dir, "deliveries")
+    reader = spark.readStream.schema(read_deliveries(spark, path).schema).option("maxFilesPerTrigger", 1)
+    # A stream reads folders: the table's own, or the one that a table of a single file lies in.
+    stream = reader.parquet(path) if is_folder(spark, path) else reader.option("pathGlobFilter", "deliveries.parquet").parquet(data_dir)
     query, stored = sync_stream(stream, _t(spark, data_dir, "targets"), _t(spark, data_dir, "target_rows"),
                                 wh.root, os.path.join(wh.root, "_checkpoint"))
     query.awaitTermination()

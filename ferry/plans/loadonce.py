@@ -35,12 +35,13 @@ def load_once(deliveries: DataFrame, identity: list[str], arrival: str, wh: Ware
     )
     first = Window.partitionBy(identity[0], "load_id").orderBy(arrival)
     fresh = fp.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).drop("_rn")
-    fresh = materialize(fresh.join(wh.committed(), [identity[0], "load_id"], "left_anti"))
+    done = wh.committed().select("target_id", "load_id")
+    fresh = materialize(fresh.join(done, [identity[0], "load_id"], "left_anti"))
     rows = deliveries.join(broadcast_if_small(fresh.select(*identity, arrival, "load_id")), identity + [arrival])
     loads = fresh.select(
         identity[0], "load_id", F.col(identity[1]).alias("run_id"), F.col(identity[2]).alias("stream_id"),
         F.col(identity[3]).alias("batch_seq"), F.lit(0).cast("bigint").alias("epoch"), F.lit(mode).alias("mode"),
         F.col("rows").alias("row_count"),
     )
-    wh.write_targets(rows.drop(arrival), loads)
+    wh.append_loads(rows.drop(arrival), loads)
     return wh.read_targets()

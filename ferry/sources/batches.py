@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 def batch_number(key: Column, width: int) -> Column:
     """Batch of a key: ``floor(key / width) + 1``; NULL keys are batch 1."""
-    return F.coalesce(F.floor(key / F.lit(width)) + 1, F.lit(1)).cast("bigint")
+    whole = F.call_function("div", key - F.pmod(key, F.lit(width)), F.lit(width))  # exact for large keys, too
+    return F.coalesce(whole + 1, F.lit(1)).cast("bigint")
 
 
 def with_batch_numbers(df: DataFrame, key: str, width: int, name: str = "batch_no") -> DataFrame:
