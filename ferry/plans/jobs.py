@@ -19,7 +19,7 @@ from ferry.functions import jsontext as J
 from ferry.functions import typemap
 from ferry.operators import conform, replay
 from ferry.operators.nested import jsonify_nested, normalize_nested
-from ferry.operators.sinks import Warehouse
+from ferry.operators.sinks import Warehouse, is_folder
 from ferry.plans import sync
 from ferry.session import broadcast_if_small, materialize, spread
 from ferry.sources import batches, catalog
