@@ -315,6 +315,17 @@ def iso_date(c: Column) -> Column:
     return F.date_format(c, "yyyy-MM-dd")
 
 
+def clock_text(c: Column) -> Column:
+    """Time of day of a timestamp without zone: ``HH:MM:SS``, ``.ffffff`` only when non-zero."""
+    return F.substring(iso_timestamp(c, zoned=False), 12, 15)
+
+
+def decimal_text(c: Column, scale: int = 38) -> Column:
+    """Plain digits of a decimal, never an exponent, whatever ``spark.sql.ansi.enabled`` is."""
+    text = c.cast("string")
+    return F.when(text.contains("E"), F.replace(F.format_number(c, scale), _lit(","), _lit(""))).otherwise(text)
+
+
 def base64_text(c: Column) -> Column:
     """Base64 of binary without the line breaks Spark may insert every 76 characters."""
     return F.regexp_replace(F.base64(c), r"[\r\n]", "")
@@ -385,19 +396,22 @@ def map_key_text(k: Column, dt: T.DataType) -> Column:
         return iso_timestamp(k, zoned=False)
     if isinstance(dt, T.BinaryType):
         return base64_text(k)
+    if isinstance(dt, T.DecimalType):
+        return decimal_text(k, dt.scale)
     return k.cast("string")
 
 
-def json_value(c: Column, dt: T.DataType, sort_map_keys: bool = False) -> Column:
+def json_value(c: Column, dt: T.DataType, sort_map_keys: bool = False, path: str = "value") -> Column:
     """JSON text of a value of type ``dt``; a NULL value gives the text ``null``.
 
     With ``sort_map_keys`` map entries are written in ascending key-text order
-    (used for content hashes, which must not depend on entry order).
+    (used for content hashes, which must not depend on entry order).  ``path``
+    names the value in error messages.
     """
-    return F.coalesce(_json_non_null(c, dt, sort_map_keys), _lit("null"))
+    return F.coalesce(_json_non_null(c, dt, sort_map_keys, path), _lit("null"))
 
 
-def _json_non_null(c: Column, dt: T.DataType, sort_map_keys: bool) -> Column:
+def _json_non_null(c: Column, dt: T.DataType, sort_map_keys: bool, path: str) -> Column:
     if isinstance(dt, T.StringType):
         return json_string(c)
     if isinstance(dt, T.BooleanType):
@@ -407,7 +421,7 @@ def _json_non_null(c: Column, dt: T.DataType, sort_map_keys: bool) -> Column:
     if isinstance(dt, (T.FloatType, T.DoubleType)):
         return json_double(c)
     if isinstance(dt, T.DecimalType):
-        return json_string(c.cast("string"))
+        return json_string(decimal_text(c, dt.scale))
     if isinstance(dt, T.DateType):
         return json_string(iso_date(c))
     if isinstance(dt, T.TimestampType):
@@ -421,14 +435,14 @@ def _json_non_null(c: Column, dt: T.DataType, sort_map_keys: bool) -> Column:
         for i, f in enumerate(dt.fields):
             prefix = ("," if i else "") + '"' + _escape_name(f.name) + '":'
             parts.append(_lit(prefix))
-            parts.append(json_value(c.getField(f.name), f.dataType, sort_map_keys))
+            parts.append(json_value(c.getField(f.name), f.dataType, sort_map_keys, f"{path}.{f.name}"))
         body = F.concat(_lit("{"), *parts, _lit("}")) if parts else _lit("{}")
         return F.when(c.isNotNull(), body)
     if isinstance(dt, T.ArrayType):
-        items = F.transform(c, lambda x: json_value(x, dt.elementType, sort_map_keys))
+        items = F.transform(c, lambda x: json_value(x, dt.elementType, sort_map_keys, f"{path}[]"))
         return F.concat(_lit("["), F.array_join(items, ","), _lit("]"))
     if isinstance(dt, T.MapType):
-        return _json_map(c, dt, sort_map_keys)
+        return _json_map(c, dt, sort_map_keys, path)
     raise JsonEncodingError(f"no JSON encoding rule for {dt.simpleString()}")
 
 
@@ -446,12 +460,12 @@ def _escape_name(name: str) -> str:
     return "".join(out)
 
 
-def _json_map(c: Column, dt: T.MapType, sort_map_keys: bool) -> Column:
+def _json_map(c: Column, dt: T.MapType, sort_map_keys: bool, path: str) -> Column:
     entries = F.transform(
         F.map_entries(c),
         lambda e: F.struct(
             map_key_text(e["key"], dt.keyType).alias("k"),
-            json_value(e["value"], dt.valueType, sort_map_keys).alias("v"),
+            json_value(e["value"], dt.valueType, sort_map_keys, f"{path}<item>").alias("v"),
         ),
     )
     if sort_map_keys:
@@ -460,15 +474,16 @@ def _json_map(c: Column, dt: T.MapType, sort_map_keys: bool) -> Column:
     body = F.concat(_lit("{"), F.array_join(texts, ","), _lit("}"))
     keys = F.transform(entries, lambda e: e["k"])
     collide = F.size(F.array_distinct(keys)) != F.size(keys)
+    repeated = F.filter(keys, lambda k, i: F.array_position(keys, k) <= i)[0]
     return F.when(c.isNull(), F.lit(None).cast("string")).when(
-        collide, F.raise_error(_lit("map keys collide as JSON object keys")).cast("string")
+        collide, F.raise_error(F.concat(_lit(f"{path}: several map keys have the text "), json_string(repeated))).cast("string")
     ).otherwise(body)
 
 
 def to_json_text(c: Column, dt: T.DataType, path: str = "value", sort_map_keys: bool = False) -> Column:
     """Top-level JSON text of a column: SQL NULL stays NULL, anything else is text."""
     check_json_encodable(dt, path)
-    return F.when(c.isNotNull(), _json_non_null(c, dt, sort_map_keys))
+    return F.when(c.isNotNull(), _json_non_null(c, dt, sort_map_keys, path))
 
 
 def json_array_of(cols: list[tuple[Column, T.DataType]], sort_map_keys: bool = True) -> Column:

@@ -17,6 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ferry.functions.jsontext import decimal_text
+
 # Read rules: exact, case-sensitive warehouse type names and the Spark type they
 # are read as.  Listed in the order of the warehouse's own type map.
 READ_EXACT = [
@@ -169,7 +171,7 @@ def decimal_fits(value: Column, precision: Column, scale: Column) -> Column:
     so it holds for any precision, including the wide tier Spark cannot declare.
     NULL for a NULL value.
     """
-    text = value.cast("string")
+    text = decimal_text(value)
     frac = F.regexp_extract(text, r"\.([0-9]+)$", 1)
     lost = F.substr(frac, scale + 1)
     exact_fraction = F.coalesce(lost, F.lit("")).rlike("^0*$")

@@ -65,15 +65,67 @@ def conform_source(df: DataFrame, native_types: dict[str, str]) -> DataFrame:
         st = python_read_type(native)
         if st is None:
             raise UnloadableType(f"{f.name}: no read rule for warehouse type {native!r}")
-        if J.is_nested(f.dataType):
-            cols.append(jsonify_column(df, f.name))
-        elif st == "string" and not isinstance(f.dataType, T.StringType):
-            cols.append(_as_text(F.col(f.name), f.dataType).alias(f.name))
+        value, dt = _clocks_as_text(F.col(f.name), f.dataType, native)
+        if J.is_nested(dt):
+            text = J.to_json_text(value, dt, f.name)
+            cols.append((text if f.nullable else F.coalesce(text, F.lit("null"))).alias(f.name, metadata=f.metadata))
+        elif st == "string" and not isinstance(dt, T.StringType):
+            cols.append(_as_text(value, dt).alias(f.name, metadata=f.metadata))
         else:
-            cols.append(F.col(f.name).cast(st).alias(f.name, metadata=f.metadata))
+            cols.append(exact_cast(value, dt, T.DataType.fromDDL(st), f.name).alias(f.name, metadata=f.metadata))
     return df.select(*cols)
 
 
+def _type_members(native: str) -> list[str]:
+    """Member texts of ``ARRAY<...>`` or ``STRUCT<...>``, split at its own commas."""
+    members, depth = [""], 0
+    for ch in native[native.index("<") + 1:native.rindex(">")]:
+        depth += (ch in "<(") - (ch in ">)")
+        if ch == "," and depth == 0:
+            members.append("")
+        else:
+            members[-1] += ch
+    return [m.strip() for m in members]
+
+
+def _clocks_as_text(c: Column, dt: T.DataType, native: str) -> tuple[Column, T.DataType]:
+    """Replace ``TIME`` values, which arrive as timestamps without zone, by their clock text."""
+    if native == "TIME" and isinstance(dt, T.TimestampNTZType):
+        return J.clock_text(c), T.StringType()
+    if isinstance(dt, T.StructType) and native.startswith("STRUCT<"):
+        natives = [m.split(" ", 1)[-1] for m in _type_members(native)]
+        parts = [(f, *_clocks_as_text(c.getField(f.name), f.dataType, n)) for f, n in zip(dt.fields, natives, strict=True)]
+        st = T.StructType([T.StructField(f.name, t, f.nullable) for f, _, t in parts])
+        return (c, dt) if st == dt else (F.when(c.isNotNull(), F.struct(*[v.alias(f.name) for f, v, _ in parts])), st)
+    if isinstance(dt, T.ArrayType) and native.startswith("ARRAY<"):
+        inner = _type_members(native)[0]
+        _, et = _clocks_as_text(F.lit(None), dt.elementType, inner)
+        if et == dt.elementType:
+            return c, dt
+        return F.transform(c, lambda x: _clocks_as_text(x, dt.elementType, inner)[0]), T.ArrayType(et, dt.containsNull)
+    return c, dt
+
+
+def exact_cast(c: Column, source: T.DataType, target: T.DataType, name: str) -> Column:
+    """Cast that fails the job, naming the column, where the target type cannot hold a value.
+
+    A value is held when casting it back gives it again.  Text counts by the
+    number it spells (``1.5`` is held by ``decimal(5,2)``).
+    """
+    if source == target:
+        return c
+    out = c.try_cast(target)
+    if not isinstance(source, T.StringType):
+        held = out.try_cast(source).eqNullSafe(c)
+    elif isinstance(target, (*_INTEGRALS, T.DecimalType)):
+        wide = T.DecimalType(38, min(38, getattr(target, "scale", 0) + 9))
+        held = out.isNotNull() & out.try_cast(wide).eqNullSafe(c.try_cast(wide))
+    else:
+        held = out.isNotNull()
+    failure = F.raise_error(F.concat(F.lit(f"{name}: {target.simpleString()} cannot hold "), c.cast("string")))
+    return F.when(c.isNull() | held, out).otherwise(failure.cast(target))
+
+
 def _as_text(c: Column, dt: T.DataType) -> Column:
     if isinstance(dt, T.BinaryType):
         return J.base64_text(c)
@@ -81,6 +133,8 @@ def _as_text(c: Column, dt: T.DataType) -> Column:
         return J.iso_timestamp(c, zoned=True)
     if isinstance(dt, T.TimestampNTZType):
         return J.iso_timestamp(c, zoned=False)
+    if isinstance(dt, T.DecimalType):
+        return J.decimal_text(c, dt.scale)
     return c.cast("string")
 
 
@@ -208,7 +262,8 @@ def align_to_target(
 ) -> DataFrame:
     """Give a conformed batch exactly the target's columns, in order and type.
 
-    Same-named columns are cast to the target type; ``droppable`` columns the
+    Same-named columns are cast to the target type, and a value that it cannot
+    hold fails the job; ``droppable`` columns the
     target lacks are dropped by name; ``fill_null`` target columns missing from
     the batch are NULL.  Any other extra or missing column fails.
     """
@@ -221,7 +276,7 @@ def align_to_target(
     cols = []
     for f in target_schema.fields:
         if f.name in have:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+            cols.append(exact_cast(F.col(f.name), df.schema[f.name].dataType, f.dataType, f.name).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)

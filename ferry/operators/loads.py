@@ -9,6 +9,7 @@ declared decimal has no lossless warehouse type fails before any table exists.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,7 +102,9 @@ def initial_load(spark: SparkSession, deliveries: DataFrame, targets: DataFrame,
         part.select(*cols).write.insertInto(table)
         rows.append((c.target_id, c.target_name, table))
     mapping = spark.createDataFrame(rows, "target_id bigint, target_name string, table string")
-    counts = spark.read.parquet(staged).groupBy("target_id").agg(F.count(F.lit(1)).alias("row_count"))
+    wh.drop_stage(staged)
+    stored_ids = [spark.table(table).select("target_id") for _, _, table in rows] or [empty.select("target_id")]
+    counts = reduce(DataFrame.unionAll, stored_ids).groupBy("target_id").agg(F.count(F.lit(1)).alias("row_count"))
     return (
         mapping.join(targets.select("target_id", "conflict_keys"), "target_id")
         .join(counts, "target_id", "left")

@@ -20,6 +20,10 @@ ROW_HASH_HEX_DIGITS = 15
 LOAD_ID_HEX_DIGITS = 32
 #: Columns of a delivered row that are not part of its content.
 NOT_CONTENT = ("attempt", "delivered_at")
+#: What later runs need to know of a delivery.
+FACTS = [*DELIVERY_KEY, "rows", "content_sum", "delivered_at"]
+#: Identity under which the load log records a batch.
+LOGGED_BATCH = [*BATCH_KEY, "epoch"]
 
 
 def row_text(df: DataFrame, columns: list[str] | None = None) -> Column:
@@ -95,12 +99,15 @@ def load_id(run_id: Column, stream_id: Column, batch_seq: Column, epoch_text: Co
     return F.substr(F.sha2(text, 256), F.lit(1), F.lit(LOAD_ID_HEX_DIGITS))
 
 
-def delivery_index(deliveries: DataFrame, settings: DataFrame, row_hash: str | None = None) -> DataFrame:
+def delivery_index(deliveries: DataFrame, settings: DataFrame, row_hash: str | None = None,
+                   earlier: DataFrame | None = None) -> DataFrame:
     """One row per delivery: identity, order, content fingerprint, epoch and load id.
 
     ``settings`` has ``target_id`` and ``write_mode`` (one row per target).  The
     epoch enters the load id only for full-refresh batches after the first.
     ``row_hash`` names a column that already holds each row's content hash.
+    ``earlier`` holds the same facts of deliveries from earlier runs (``FACTS``);
+    they count for epochs and replays, and have ``is_new`` false.
     """
     if row_hash is None:
         content = delivery_content_columns(deliveries)
@@ -110,6 +117,9 @@ def delivery_index(deliveries: DataFrame, settings: DataFrame, row_hash: str | N
             F.count(F.lit(1)).alias("rows"), F.sum(row_hash).cast("decimal(38,0)").alias("content_sum"),
             F.min("delivered_at").alias("delivered_at"),
         )
+    fp = fp.withColumn("is_new", F.lit(True))
+    if earlier is not None:
+        fp = fp.unionByName(earlier.select(*FACTS).withColumn("is_new", F.lit(False)))
     idx = fp.join(settings.select("target_id", "write_mode"), "target_id", "left")
     idx = idx.withColumn("epoch", refresh_epochs(idx))
     epoch_text = F.when(
@@ -170,7 +180,7 @@ def pending_batches(index: DataFrame, deliveries: DataFrame, load_log: DataFrame
     Identity is (target, run, stream, batch_seq, epoch).  ``deliveries`` counts the
     distinct attempts; ``rows`` is the row count of the latest attempt.
     """
-    ident = ["target_id", "run_id", "stream_id", "batch_seq", "epoch"]
+    ident = LOGGED_BATCH
     committed = load_log.where(F.col("state") == "committed").select(*ident).distinct()
     per = index.groupBy(*ident).agg(
         F.countDistinct("attempt").alias("deliveries"),

@@ -10,10 +10,11 @@ Layout under ``root``:
 * ``quarantine/``: rejected rows with their reasons.
 
 Publishing overwrites exactly the partitions of the targets in the stage
-(dynamic partition overwrite), so a retry after a failure publishes the same
-result again and a table is never read and overwritten by the same job.  The
-stage is logged before publishing and is kept, so an interrupted publish can be
-finished by a retry.
+(dynamic partition overwrite), so a table is never read and overwritten by the
+same job.  The stage is logged before publishing and stays until the publish has
+ended, so a retry finishes an interrupted publish from it.  A stage is then
+dropped by the process that wrote it; one left by a process that died stays in
+``stage/`` after the retry.
 """
 
 from __future__ import annotations
@@ -69,6 +70,8 @@ class Warehouse:
         self.log_path = os.path.join(root, "load_log")
         self.quarantine_path = os.path.join(root, "quarantine")
         self.stage_root = os.path.join(root, "stage")
+        self.delivered_path = os.path.join(root, "delivered")
+        self.own_stages: set[str] = set()
 
     @classmethod
     def for_run(cls, spark: SparkSession, name: str) -> "Warehouse":
@@ -114,12 +117,34 @@ class Warehouse:
         """Targets whose first contents are published as a whole."""
         return [r.target_id for r in self.read_log().where(F.col("state") == "created").select("target_id").distinct().collect()]
 
-    def stage(self, stored: DataFrame) -> str:
+    def stage(self, stored: DataFrame, name: str = "result", partition_by: tuple[str, ...] = ("target_id",)) -> str:
         """Write a result to a fresh stage folder and return its path."""
-        path = os.path.join(self.stage_root, uuid.uuid4().hex)
-        stored.write.mode("overwrite").partitionBy("target_id").parquet(path)
+        path = os.path.join(self.stage_root, f"{name}-{uuid.uuid4().hex}")
+        self.own_stages.add(path)
+        stored.write.partitionBy(*partition_by).parquet(path)
         return path
 
+    def finished_stage(self, name: str) -> str | None:
+        """A wholly written stage called ``name`` that an interrupted publish has left."""
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.stage_root, f"{name}-*/_SUCCESS")
+        found = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+        return found[0].getPath().getParent().toString() if found else None
+
+    def drop_stage(self, path: str) -> None:
+        """Delete a stage that this object wrote."""
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        own = {p for p in self.own_stages if os.path.basename(p) == hpath.getName()}
+        if own:
+            hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+            self.own_stages -= own
+
+    def read_delivered(self) -> DataFrame | None:
+        """One row per delivery that earlier runs have applied or skipped."""
+        return self.spark.read.parquet(self.delivered_path) if path_exists(self.spark, self.delivered_path) else None
+
+    def add_delivered(self, index: DataFrame) -> None:
+        index.write.mode("append").parquet(self.delivered_path)
+
     def publish(self, stage_path: str, schema: T.StructType | None = None) -> None:
         """Replace the partitions of the targets present in the stage with its rows."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -128,13 +153,16 @@ class Warehouse:
          .partitionBy("target_id").parquet(self.tables))
 
     def write_targets(self, stored: DataFrame, loads: DataFrame | None = None,
-                      replaced: list[int] | None = None) -> None:
-        """Stage, log as staged, publish, log as committed.
+                      replaced: list[int] | None = None, name: str | None = None) -> str:
+        """Stage, log as staged, publish, log as committed, drop the stage.
 
         ``replaced`` lists targets whose whole contents the result replaces; one that
         has no rows left is emptied (its partition is overwritten with no rows).
+        With a ``name``, a retry publishes the stage that an interrupted attempt of
+        that name has left instead of computing the result from half-changed tables;
+        the stage then stays until the caller drops it.  Returns the stage's path.
         """
-        path = self.stage(stored)
+        path = (name and self.finished_stage(name)) or self.stage(stored, name or "result")
         if loads is not None:
             self.log(loads, "staged")
         self.publish(path, stored.schema)
@@ -146,6 +174,9 @@ class Warehouse:
                 empty.write.mode("overwrite").parquet(os.path.join(self.tables, f"target_id={tid}"))
         if loads is not None:
             self.log(loads, "committed")
+        if name is None:
+            self.drop_stage(path)
+        return path
 
     def append_loads(self, rows: DataFrame, loads: DataFrame) -> None:
         """Add the rows of ``loads`` that are not in the tables yet (appends and inserts).
@@ -195,20 +226,32 @@ def truncate_insert(df: DataFrame, table: str, batch_seq: int) -> None:
     _aligned(df, table).write.insertInto(table, overwrite=batch_seq == 1)
 
 
-def merge_into(batch: DataFrame, table: str, keys: list[str], update_cols: list[str] | None = None,
-               stage_root: str | None = None) -> None:
-    """Upsert a batch into a stored table through a stage.
+def merge_into(batch: DataFrame, table: str, keys: list[str], update_cols: list[str] | None,
+               wh: Warehouse, load_id: str) -> None:
+    """Upsert a batch into a stored table, once for each ``load_id``.
 
-    The merged result is written to a fresh stage folder first (a table cannot be
-    overwritten by a query that reads it), then the table is overwritten from the
-    stage.  The stage is kept, so a failed overwrite can be redone from it.
+    The merged result is written to a stage first (a table cannot be overwritten by
+    a query that reads it), then the table is overwritten from the stage.  When that
+    breaks off, the table may be empty or torn: calling again with the same
+    ``load_id`` publishes the stage and never reads the table.  A load that ``wh``
+    logs as committed changes nothing.
     """
+    spark = batch.sparkSession
+    if not wh.read_log().where((F.col("load_id") == load_id) & (F.col("state") == "committed")).isEmpty():
+        return
+    path = wh.finished_stage(load_id) or stage_merge(batch, table, keys, update_cols, wh, load_id)
+    staged = spark.read.schema(spark.table(table).schema).parquet(path)
+    staged.write.insertInto(table, overwrite=True)
+    entry = spark.createDataFrame([(load_id, "upsert", staged.count())], "load_id string, mode string, row_count long")
+    wh.log(entry.select(*[F.col(f.name) if f.name in entry.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                          for f in LOG_SCHEMA.fields]), "committed")
+    wh.drop_stage(path)
+
+
+def stage_merge(batch: DataFrame, table: str, keys: list[str], update_cols: list[str] | None,
+                wh: Warehouse, load_id: str) -> str:
+    """First half of :func:`merge_into`: write the merged rows to a stage and return its path."""
     from ferry.operators.merge import upsert
 
-    spark = batch.sparkSession
-    target = spark.table(table)
-    merged = upsert(target, _aligned(batch, table), keys, update_cols)
-    root = stage_root or os.path.join(shared_root(spark), "ferry", "stage")
-    path = os.path.join(root, uuid.uuid4().hex)
-    merged.write.parquet(path)
-    spark.read.parquet(path).write.insertInto(table, overwrite=True)
+    merged = upsert(batch.sparkSession.table(table), _aligned(batch, table), keys, update_cols)
+    return wh.stage(merged, load_id, partition_by=())

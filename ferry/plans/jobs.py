@@ -19,12 +19,12 @@ from ferry.functions import jsontext as J
 from ferry.functions import typemap
 from ferry.operators import conform, replay
 from ferry.operators.nested import jsonify_nested, normalize_nested
-from ferry.operators.sinks import Warehouse, is_folder
-from ferry.plans import sync
+from ferry.operators.sinks import Warehouse
+from ferry.plans import runs, sync
 from ferry.session import broadcast_if_small, materialize, spread
 from ferry.sources import batches, catalog
 from ferry.sources.tables import (
-    DELIVERY_KEY, ENVELOPE, STORED_SCHEMA, read_deliveries, table_path,
+    DELIVERED_PAYLOAD, DELIVERY_KEY, ENVELOPE, STORED_SCHEMA, read_deliveries, table_path,
 )
 
 
@@ -64,6 +64,16 @@ def check_loadable(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read_quarantine().select("target_id", "delivery_id", "attempt", "row_num", "reasons")
 
 
+def quarantine_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined rows per target, column and reason, counted from the stored quarantine table."""
+    rejects = _flagged(spark, data_dir).where(F.size("reasons") > 0)
+    wh = Warehouse.for_run(spark, "quarantine")
+    wh.write_quarantine(rejects.select("target_id", "delivery_id", "attempt", "row_num", "reasons"))
+    reason = F.split("r", ": ", 2)
+    return wh.read_quarantine().select("target_id", F.explode("reasons").alias("r")).groupBy(
+        "target_id", reason[0].alias("column_path"), reason[1].alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected rows per target and reason (a row with two reasons counts under each)."""
     rejects = _flagged(spark, data_dir).where(F.size("reasons") > 0)
@@ -128,11 +138,19 @@ def orders_totalprice_decimal_fit(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def _named_columns(targets: DataFrame, setting: str) -> list[str]:
+    """Delivered columns that a setting of any target names (at most the columns there are)."""
+    named = {r.c for r in targets.select(F.explode(setting).alias("c")).distinct().collect()}
+    return [c for c in DELIVERED_PAYLOAD if c in named]
+
+
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered rows with NULL in a column the target declares NOT NULL, per target and column."""
     targets = _t(spark, data_dir, "targets")
     d = _deliveries(spark, data_dir)
-    cols = [c for c in d.columns if c != "target_id"]
+    cols = _named_columns(targets, "not_null_cols")
+    if not cols:
+        return targets.limit(0).select("target_id", F.lit("").alias("column_name"), F.lit(0).cast("bigint").alias("null_rows"))
     nulls = d.groupBy("target_id").agg(
         *[F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).alias(c) for c in cols]
     )
@@ -148,14 +166,16 @@ def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_deliveries_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     """What arrived per target, read with the declared schema (a differing file is refused)."""
-    d = _deliveries(spark, data_dir)
-    return d.groupBy("target_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("run_id", "stream_id", "batch_seq", "attempt").alias("deliveries"),
-        F.countDistinct("run_id", "stream_id", "batch_seq").alias("batches"),
-        F.min("delivered_at").alias("first_delivered"),
-        F.max("delivered_at").alias("last_delivered"),
+    batch = ["target_id", "run_id", "stream_id", "batch_seq"]
+    span = [F.sum("rows").alias("rows"), F.min("first").alias("first"), F.max("last").alias("last")]
+    per_delivery = _deliveries(spark, data_dir).groupBy(*batch, "attempt").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("delivered_at").alias("first"), F.max("delivered_at").alias("last")
     )
+    per_batch = per_delivery.groupBy(*batch).agg(F.count(F.lit(1)).alias("deliveries"), *span)
+    return per_batch.groupBy("target_id").agg(
+        F.sum("deliveries").alias("deliveries"), F.count(F.lit(1)).alias("batches"), *span
+    ).select("target_id", "rows", "deliveries", "batches", F.col("first").alias("first_delivered"),
+             F.col("last").alias("last_delivered"))
 
 
 def _keyed_deliveries(spark: SparkSession, data_dir: str, modes: tuple[str, ...] | None) -> DataFrame:
@@ -165,7 +185,7 @@ def _keyed_deliveries(spark: SparkSession, data_dir: str, modes: tuple[str, ...]
     d = _deliveries(spark, data_dir).join(
         broadcast_if_small(targets.select("target_id", "conflict_keys")), "target_id"
     )
-    return sync.with_keys(d)
+    return sync.with_keys(d, _named_columns(targets, "conflict_keys"))
 
 
 def batch_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,18 +297,11 @@ def normalize_nested_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_counts_map_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, a JSON object from event date to row count, dates ascending."""
-    d = _deliveries(spark, data_dir)
-    per_day = d.where(F.col("event_date").isNotNull()).groupBy(*DELIVERY_KEY, "event_date").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    maps = per_day.groupBy(*DELIVERY_KEY).agg(
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct("event_date", "n")))).alias("counts")
-    )
-    every = d.select(*DELIVERY_KEY).distinct()
+    per_day = _deliveries(spark, data_dir).groupBy(*DELIVERY_KEY, "event_date").agg(F.count(F.lit(1)).alias("n"))
+    dated = F.when(F.col("event_date").isNotNull(), F.struct("event_date", "n"))  # lists leave out NULLs
+    maps = per_day.groupBy(*DELIVERY_KEY).agg(F.map_from_entries(F.sort_array(F.collect_list(dated))).alias("counts"))
     mt = T.MapType(T.DateType(), T.LongType())
-    return every.join(maps, DELIVERY_KEY, "left").select(
-        *DELIVERY_KEY, F.coalesce(J.to_json_text(F.col("counts"), mt, "counts"), F.lit("{}")).alias("counts_json")
-    )
+    return maps.select(*DELIVERY_KEY, J.to_json_text(F.col("counts"), mt, "counts").alias("counts_json"))
 
 
 def conversations_nested_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,21 +441,16 @@ def pending_batches_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 # Syncs.
 # ---------------------------------------------------------------------------
 
-def _sync_inputs(spark: SparkSession, data_dir: str):
+def _sync_inputs(spark: SparkSession, data_dir: str, mode: str | None = None):
+    """Targets, their stored rows and their prepared deliveries; with ``mode``, only that mode's."""
     targets = _t(spark, data_dir, "targets")
     target_rows = _t(spark, data_dir, "target_rows")
-    p = sync.prepare(_deliveries(spark, data_dir), targets)
-    return targets, target_rows, p
-
-
-def _loads(p: sync.Prepared, mode: str | None = None) -> DataFrame:
-    """Applied loads, and the refreshes that a later refresh has replaced since, each with its epoch."""
-    columns = ["target_id", "load_id", "run_id", "stream_id", "batch_seq", "epoch", "write_mode", "rows"]
-    replaced = p.index.where("write_mode = 'truncate_insert' AND batch_seq = 1").select(*columns)
-    a = p.applied.select(*columns).unionByName(replaced).dropDuplicates(["target_id", "load_id", "epoch"])
-    a = a if mode is None else a.where(F.col("write_mode") == mode)
-    return a.select("target_id", "load_id", "run_id", "stream_id", "batch_seq", "epoch",
-                    F.col("write_mode").alias("mode"), F.col("rows").alias("row_count"))
+    deliveries = _deliveries(spark, data_dir)
+    if mode is not None:
+        targets = targets.where(F.col("write_mode") == mode)
+        own = broadcast_if_small(targets.select("target_id"))
+        deliveries, target_rows = [df.join(own, "target_id", "left_semi") for df in (deliveries, target_rows)]
+    return targets, target_rows, sync.prepare(deliveries, targets)
 
 
 def store_sync(spark: SparkSession, wh: Warehouse, p: sync.Prepared, stored: DataFrame, mode: str | None) -> DataFrame:
@@ -452,7 +460,7 @@ def store_sync(spark: SparkSession, wh: Warehouse, p: sync.Prepared, stored: Dat
     same deliveries again changes no table.  A target whose first contents were not
     published to the end is written as a whole.  Returns the stored rows read back.
     """
-    pending = materialize(_loads(p, mode).join(wh.committed(), ["target_id", "load_id", "epoch"], "left_anti"))
+    pending = materialize(runs.loads_of(p, mode).join(wh.committed(), ["target_id", "load_id", "epoch"], "left_anti"))
     settings = p.settings if mode is None else p.settings.where(F.col("write_mode") == mode)
     rejects = p.rows.where(F.size("reasons") > 0)
     if mode is not None:
@@ -492,28 +500,28 @@ def _store(spark: SparkSession, name: str, p: sync.Prepared, stored: DataFrame,
 
 def sync_append_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append targets after loading each distinct batch content once; stored rows read back."""
-    targets, target_rows, p = _sync_inputs(spark, data_dir)
+    targets, target_rows, p = _sync_inputs(spark, data_dir, "append")
     stored = _store(spark, "sync_append", p, sync.sync_append(p, targets, target_rows), "append")
     return stored.select(*sync.REPORT_COLUMNS)
 
 
 def sync_full_refresh_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-refresh targets after their latest refresh and the batches that followed it."""
-    targets, target_rows, p = _sync_inputs(spark, data_dir)
+    targets, target_rows, p = _sync_inputs(spark, data_dir, "truncate_insert")
     stored = _store(spark, "sync_full_refresh", p, sync.sync_full_refresh(p, targets, target_rows), "truncate_insert")
     return stored.select(*sync.REPORT_COLUMNS)
 
 
 def sync_upsert_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert targets after merging their deliveries in order on the conflict keys."""
-    targets, target_rows, p = _sync_inputs(spark, data_dir)
+    targets, target_rows, p = _sync_inputs(spark, data_dir, "upsert")
     stored = _store(spark, "sync_upsert", p, sync.sync_upsert(p, targets, target_rows).stored, "upsert")
     return stored.select(*sync.REPORT_COLUMNS)
 
 
 def sync_insert_if_absent_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert targets after adding only rows whose key (or whole row, when keyless) is new."""
-    targets, target_rows, p = _sync_inputs(spark, data_dir)
+    targets, target_rows, p = _sync_inputs(spark, data_dir, "insert")
     stored = _store(spark, "sync_insert", p, sync.sync_insert_if_absent(p, targets, target_rows), "insert")
     return stored.select(*sync.REPORT_COLUMNS)
 
@@ -525,15 +533,70 @@ def sync_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.sync_report(p, targets, target_rows, stored)
 
 
+def sync_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that a full sync adds to and removes from each target, with their number of copies."""
+    targets, before, p = _sync_inputs(spark, data_dir)
+    after = _store(spark, "change_feed", p, sync.sync_all(p, targets, before), None)
+    columns = sync.REPORT_COLUMNS
+    moves = after.select(*columns, F.lit(1).alias("n")).unionByName(before.select(*columns, F.lit(-1).alias("n")))
+    net = moves.groupBy(*columns).agg(F.sum("n").alias("n")).where("n <> 0")
+    return net.select("target_id", F.when(F.col("n") > 0, "added").otherwise("removed").alias("change"),
+                      *columns[1:], F.abs("n").alias("copies"))
+
+
+def sync_in_weekly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sync a week (from Monday, UTC) into the same tables; each target's growth per run."""
+    targets = _t(spark, data_dir, "targets")
+    wh = runs.warehouse_with(spark, "weekly", _t(spark, data_dir, "target_rows"))
+    monday = F.floor((F.unix_seconds("delivered_at") - 4 * 86400) / (7 * 86400)) * 7 + 4
+    deliveries = _deliveries(spark, data_dir).withColumn("week_start", F.date_from_unix_date(monday.cast("int")))
+    weeks = sorted(r.week_start for r in deliveries.select("week_start").distinct().collect())
+    growth = None
+    before = runs.row_counts(wh, "rows_before")
+    for week in weeks:
+        p = runs.sync_run(wh, deliveries.where(F.col("week_start") == week).drop("week_start"), targets)
+        after = runs.row_counts(wh, "rows_after")
+        per = p.index.where("is_new").groupBy("target_id").agg(F.count(F.lit(1)).alias("deliveries"))
+        run = per.join(before, "target_id", "left").join(after, "target_id", "left").select(
+            F.lit(week).alias("week_start"), "target_id", "deliveries",
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows_before", "rows_after")])
+        growth = run if growth is None else growth.unionByName(run)
+        before = after.withColumnRenamed("rows_after", "rows_before")
+    return growth
+
+
+def resume_stopped_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load what the log of a stopped sync does not show as committed; the stored rows afterwards."""
+    wh = runs.warehouse_with(spark, "resume", _t(spark, data_dir, "target_rows"))
+    committed = _t(spark, data_dir, "load_log").where("state = 'committed'")
+    runs.sync_run(wh, _deliveries(spark, data_dir), _t(spark, data_dir, "targets"), committed)
+    return wh.read_targets(STORED_SCHEMA).select(*sync.REPORT_COLUMNS)
+
+
+def compaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads, data files and rows of each append target, each load having added its own files."""
+    targets, target_rows, p = _sync_inputs(spark, data_dir, "append")
+    wh = Warehouse.for_run(spark, "compaction")
+    for rows in (target_rows, sync.applied_rows(p, "append", [])):
+        own_files = rows.select(*STORED_SCHEMA.fieldNames()).hint("rebalance", "target_id", "load_id")
+        own_files.write.mode("append").partitionBy("target_id", "load_id").parquet(wh.tables)
+    per_file = wh.read_targets(STORED_SCHEMA).select("target_id", F.col("_metadata.file_path").alias("file")).groupBy(
+        "target_id", "file").agg(F.count(F.lit(1)).alias("rows"))
+    stored = per_file.groupBy("target_id").agg(F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"))
+    loads = p.applied.groupBy("target_id").agg(F.count(F.lit(1)).alias("loads"))
+    return targets.select("target_id").join(loads, "target_id", "left").join(stored, "target_id", "left").select(
+        "target_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("loads", "files", "rows")])
+
+
 def merge_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upsert target: deliveries applied and skipped, rows inserted and updated, rows after."""
-    targets, target_rows, p = _sync_inputs(spark, data_dir)
+    targets, target_rows, p = _sync_inputs(spark, data_dir, "upsert")
     return sync.merge_outcomes(p, targets, target_rows)
 
 
 def refresh_restart_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per full-refresh target: truncations, the last one, and the rows of the final refresh."""
-    targets, target_rows, p = _sync_inputs(spark, data_dir)
+    targets, target_rows, p = _sync_inputs(spark, data_dir, "truncate_insert")
     return sync.refresh_report(p, targets, target_rows)
 
 
@@ -557,13 +620,10 @@ def conform_and_append_lineitem(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_sync_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries read as a stream and applied to every target; the stored rows afterwards."""
-    from ferry.streaming.stream_sync import sync_stream
+    from ferry.streaming.stream_sync import stream_table, sync_stream
 
     wh = Warehouse.for_run(spark, "stream_sync")
-    path = table_path(data_dir, "deliveries")
-    reader = spark.readStream.schema(read_deliveries(spark, path).schema).option("maxFilesPerTrigger", 1)
-    # A stream reads folders: the table's own, or the one that a table of a single file lies in.
-    stream = reader.parquet(path) if is_folder(spark, path) else reader.option("pathGlobFilter", "deliveries.parquet").parquet(data_dir)
+    stream = stream_table(spark, data_dir, "deliveries", read_deliveries(spark, table_path(data_dir, "deliveries")).schema)
     query, stored = sync_stream(stream, _t(spark, data_dir, "targets"), _t(spark, data_dir, "target_rows"),
                                 wh.root, os.path.join(wh.root, "_checkpoint"))
     query.awaitTermination()

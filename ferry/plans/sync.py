@@ -115,15 +115,18 @@ def stored_form(rows: DataFrame, keep: list[str]) -> DataFrame:
     return rows.select(*cols, *[F.col(k) for k in keep if k not in STORED_COLUMNS])
 
 
-def key_parts(df: DataFrame, keys: Column) -> Column:
-    """Exact text of each key column named in ``keys`` (an array of names), in order."""
-    lookup_cols = [c for c in STORED_PAYLOAD if c not in ("tags", "attrs", "geo", "lines")]
+def key_parts(df: DataFrame, keys: Column, columns: list[str] | None = None) -> Column:
+    """Exact text of each key column named in ``keys`` (an array of names), in order.
+
+    ``columns`` are the names that can occur; fewer names let a scan read fewer columns.
+    """
+    lookup_cols = [c for c in columns or STORED_PAYLOAD if c not in ("tags", "attrs", "geo", "lines")]
     return F.transform(keys, lambda n: conform.column_lookup(df, n, lookup_cols, as_text=True))
 
 
-def with_keys(df: DataFrame) -> DataFrame:
+def with_keys(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Add ``key`` (array of key text) and ``null_key`` (some part NULL) from ``conflict_keys``."""
-    df = df.withColumn("key", key_parts(df, F.col("conflict_keys")))
+    df = df.withColumn("key", key_parts(df, F.col("conflict_keys"), columns))
     return df.withColumn("null_key", F.exists("key", lambda x: x.isNull()))
 
 
@@ -160,13 +163,19 @@ class Prepared:
         return self.loadable
 
 
-def prepare(deliveries: DataFrame, targets: DataFrame) -> Prepared:
+def prepare(deliveries: DataFrame, targets: DataFrame, earlier: DataFrame | None = None,
+            committed: DataFrame | None = None) -> Prepared:
     """Flag rows, fingerprint deliveries and choose the deliveries each mode applies.
 
     A delivery applies unless an earlier delivery of the same target carried the
     same batch identity and content.  For full-refresh targets only the last
     batch-1 delivery and the later ones count.  The per-delivery index is small
     (one row per delivery) and is materialized once for all modes.
+
+    What is loaded already does not apply again: deliveries of earlier runs
+    (``earlier``, one row each) and batches that a load log shows as committed
+    (``committed``).  A new first batch of a refresh empties its target, so that
+    everything after it applies, loaded before or not.
     """
     settings = broadcast_if_small(settings_of(targets))
     rows = with_rendered_json(flag_rows(deliveries, settings))
@@ -180,19 +189,25 @@ def prepare(deliveries: DataFrame, targets: DataFrame) -> Prepared:
     rows = rows.withColumn("_row_hash", replay.text_hash(replay.row_text_with(rows, content, rendered)))
     nested = [c for c in rendered if c in rows.columns] + [c for c in rows.columns if c.endswith("_sorted")]
     rows = materialize(rows.drop(*nested))
-    index = materialize(replay.delivery_index(rows, settings, row_hash="_row_hash"))
+    index = replay.delivery_index(rows, settings, row_hash="_row_hash", earlier=earlier)
+    if committed is not None:
+        done = committed.select(*replay.LOGGED_BATCH).distinct().withColumn("_done", F.lit(True))
+        index = index.join(done, replay.LOGGED_BATCH, "left")
+        index = index.withColumn("is_new", F.col("is_new") & F.col("_done").isNull()).drop("_done")
+    index = materialize(index)
     starts = (
         index.where((F.col("write_mode") == "truncate_insert") & (F.col("batch_seq") == 1))
         .groupBy("target_id")
-        .agg(F.max("ord").alias("last_start"))
+        .agg(F.max("ord").alias("last_start"), F.max_by("is_new", "ord").alias("emptied"))
     )
     j = index.join(broadcast_if_small(starts), "target_id", "left")
     eligible = j.where(F.col("last_start").isNull() | (F.col("ord") >= F.col("last_start")))
     w = Window.partitionBy("target_id", "run_id", "stream_id", "batch_seq", "rows", "content_sum").orderBy("ord")
     applied = eligible.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    applied = applied.where(F.col("is_new") | F.coalesce("emptied", F.lit(False)))
     applied = materialize(applied.select(*DELIVERY_KEY, "write_mode", "load_id", "ord", "rows", "epoch",
                                          (F.col("ord") == F.col("last_start")).alias("is_start")))
-    return Prepared(rows, index, broadcast_if_small(applied), starts, settings)
+    return Prepared(rows, index, broadcast_if_small(applied), starts.where("emptied"), settings)
 
 
 def applied_rows(p: Prepared, mode: str, keep: list[str]) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Declared schema of delivered source rows: the batch envelope, then the payload.
@@ -125,16 +128,37 @@ def schema_differences(found: T.StructType, declared: T.StructType, allow_extra:
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, allow_extra: bool = False) -> DataFrame:
     """Read Parquet at ``path`` with a declared schema, refusing a file that differs.
 
-    The file schema comes from the Parquet footers (no rows are read) and is
-    compared with ``schema`` before any row is scanned; nothing is inferred.
+    File schemas come from the Parquet footers (no rows are read) and every
+    distinct one is compared with ``schema`` before any row is scanned; nothing
+    is inferred.
     """
-    found = spark.read.parquet(path).schema
-    problems = schema_differences(found, schema, allow_extra)
-    if problems:
-        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+    for file in one_file_per_schema(spark, path):
+        problems = schema_differences(spark.read.parquet(file).schema, schema, allow_extra)
+        if problems:
+            raise SchemaMismatch(f"{file}: " + "; ".join(problems))
     return spark.read.schema(schema).parquet(path)
 
 
+def one_file_per_schema(spark: SparkSession, path: str) -> list[str]:
+    """One file for each distinct Parquet schema in a table; tasks read the footers."""
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) < 2:
+        return files or [path]
+
+    def footers(batches):
+        for names in batches:
+            found = []
+            for uri in names["file"]:
+                fs, name = pafs.FileSystem.from_uri(uri)
+                found.append(str(pq.read_schema(name, filesystem=fs).remove_metadata()))
+            yield names.assign(columns=found)
+
+    listed = spark.createDataFrame([(f,) for f in files], "file string")
+    listed = listed.repartition(min(len(files), spark.sparkContext.defaultParallelism))
+    seen = listed.mapInPandas(footers, "file string, columns string").groupBy("columns").agg(F.min("file").alias("file"))
+    return [r.file for r in seen.collect()]
+
+
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Delivered source rows, validated against :data:`DELIVERIES_SCHEMA`."""
     return read_declared(spark, path, DELIVERIES_SCHEMA)

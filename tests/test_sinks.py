@@ -6,6 +6,7 @@ import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Row
 
 from ferry.operators import conform, sinks
 
@@ -29,11 +30,26 @@ def test_append_truncate_and_merge(spark, table):
     assert rows(spark, table) == [(2, "y", "y")]
     sinks.truncate_insert(spark.createDataFrame([(3, "z", "z")], "k bigint, a string, b string"), table, 2)
     assert rows(spark, table) == [(2, "y", "y"), (3, "z", "z")]
-    stage = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wh = sinks.Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     batch = spark.createDataFrame([(2, "n", "n"), (4, "w", "w")], "k bigint, a string, b string")
-    sinks.merge_into(batch, table, ["k"], ["a"], stage_root=stage)
-    assert rows(spark, table) == [(2, "n", "y"), (3, "z", "z"), (4, "w", "w")]
-    assert os.listdir(stage)
+    merged = [(2, "n", "y"), (3, "z", "z"), (4, "w", "w")]
+    sinks.merge_into(batch, table, ["k"], ["a"], wh, "load-1")
+    assert rows(spark, table) == merged
+    assert os.listdir(wh.stage_root) == []
+
+
+def test_merge_finishes_after_a_stop_during_the_overwrite(spark, table):
+    wh = sinks.Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    sinks.append(spark.createDataFrame([(1, "x", "x"), (2, "y", "y")], "k bigint, a string, b string"), table)
+    batch = spark.createDataFrame([(2, "n", "n"), (None, "w", "w")], "k bigint, a string, b string")
+    sinks.stage_merge(batch, table, ["k"], ["a"], wh, "load-1")
+    spark.createDataFrame([], "k bigint, a string, b string").write.insertInto(table, overwrite=True)
+    for _ in range(2):  # the second call finds the load committed
+        sinks.merge_into(batch, table, ["k"], ["a"], wh, "load-1")
+        assert sorted(map(str, spark.table(table).collect())) == sorted(map(str, [
+            Row(k=1, a="x", b="x"), Row(k=2, a="n", b="y"), Row(k=None, a="w", b="w")]))
+    assert os.listdir(wh.stage_root) == []
+    assert wh.read_log().where("state = 'committed'").count() == 1
 
 
 def test_empty_first_refresh_batch_empties_the_table(spark, table):
