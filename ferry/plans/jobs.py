@@ -20,7 +20,7 @@ from ferry.functions import typemap
 from ferry.operators import conform, replay
 from ferry.operators.nested import jsonify_nested, normalize_nested
 from ferry.operators.sinks import Warehouse
-from ferry.plans import runs, sync
+from ferry.plans import migration, runs, sync
 from ferry.session import broadcast_if_small, materialize, spread
 from ferry.sources import batches, catalog
 from ferry.sources.tables import (
@@ -616,6 +616,15 @@ def conform_and_append_lineitem(spark: SparkSession, data_dir: str) -> DataFrame
     li = conform.conform_target(_t(spark, data_dir, "lineitem"))
     return append_to_new_table(spark, li, Warehouse.for_run(spark, "lineitem"), "lineitem")
 
+#: Tables that a migration of the whole dataset copies.
+DATASET = ["customer", "supplier", "part", "orders", "lineitem", "nation", "region", "events",
+           "documents", "embeddings", "pages", "labels", "conversations"]
+
+
+def migrate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table of the dataset copied to a new target; stored rows and checksum of each, equal to the source's."""
+    tables = {name: _t(spark, data_dir, name, heavy=True) for name in DATASET}
+    return migration.migrate(Warehouse.for_run(spark, "migrate_dataset"), tables)
 
 
 def stream_sync_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
