@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferry.session import broadcast_if_small
+from ferry.session import broadcast_if_small, materialize
 
 
 class DuplicateBatchKey(ValueError):
@@ -55,7 +55,7 @@ def one_row_per_key(batch: DataFrame, keys: list[str], order_by: str | None = No
 def upsert(target: DataFrame, batch: DataFrame, keys: list[str], update_cols: list[str] | None = None,
            order_by: str | None = None) -> DataFrame:
     """Target rows after merging ``batch`` on ``keys``."""
-    batch = one_row_per_key(batch.select(*target.columns), keys, order_by)
+    batch = one_row_per_key(materialize(batch.select(*target.columns)), keys, order_by)
     upd = [c for c in target.columns if c not in keys] if update_cols is None else list(update_cols)
     if not upd:
         return insert_if_absent(target, batch, keys)
@@ -66,10 +66,16 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str], update_cols: li
         *[F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in upd else F.col(c)
           for c in target.columns]
     )
-    new = keyed.join(target.where(_non_null(keys)).select(*keys).distinct(), keys, "left_anti")
+    new = keyed.join(_present_keys(target, keyed, keys), keys, "left_anti")
     return updated.unionByName(new).unionByName(batch.where(~_non_null(keys)))
 
 
+def _present_keys(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys of ``batch`` that ``target`` has.  Only matching rows move when the batch is small."""
+    asked = broadcast_if_small(batch.where(_non_null(keys)).select(*keys).distinct())
+    return target.select(*keys).join(asked, keys, "left_semi").distinct()
+
+
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Target rows plus the batch rows not yet present.
 
@@ -84,13 +90,12 @@ def absent_rows(target: DataFrame, batch: DataFrame, keys: list[str] | None = No
     """The batch rows that :func:`insert_if_absent` inserts."""
     batch = batch.select(*target.columns)
     if keys:
-        present = target.where(_non_null(keys)).select(*keys).distinct()
-        return batch.where(_non_null(keys)).join(present, keys, "left_anti").unionByName(
+        return batch.where(_non_null(keys)).join(_present_keys(target, batch, keys), keys, "left_anti").unionByName(
             batch.where(~_non_null(keys))
         )
     from ferry.plans.sync import anti_join_rows
 
-    return anti_join_rows(batch.distinct(), target.distinct(), list(target.columns))
+    return anti_join_rows(batch.distinct(), target, list(target.columns))
 
 
 def merge_counts(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:

@@ -27,6 +27,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ferry.functions import jsontext as J
 from ferry.operators import conform, replay, skew
@@ -82,8 +83,6 @@ def with_rendered_json(rows: DataFrame) -> DataFrame:
 
 
 def _has_map(dt) -> bool:
-    from pyspark.sql import types as T
-
     if isinstance(dt, T.MapType):
         return True
     if isinstance(dt, T.ArrayType):
@@ -235,7 +234,7 @@ def sync_full_refresh(p: Prepared, targets: DataFrame, target_rows: DataFrame) -
     """
     new = applied_rows(p, "truncate_insert", []).select(*STORED_COLUMNS)
     kept = _targets_of(target_rows, p.settings, "truncate_insert").join(
-        F.broadcast(p.starts.select("target_id")), "target_id", "left_anti"
+        broadcast_if_small(p.starts.select("target_id")), "target_id", "left_anti"
     )
     return kept.select(*STORED_COLUMNS).unionByName(new)
 
@@ -338,7 +337,7 @@ def sync_insert_if_absent(p: Prepared, targets: DataFrame, target_rows: DataFram
     identity = [c for c in STORED_COLUMNS if c != "load_id"]
     keyless = rows.where(F.col("conflict_keys").isNull())
     distinct_new = keyless.groupBy(*identity).agg(F.min_by("load_id", "ord").alias("load_id"))
-    stored_rows = existing.where(F.col("conflict_keys").isNull()).select(*identity).distinct()
+    stored_rows = existing.where(F.col("conflict_keys").isNull()).select(*identity)
     new_keyless = anti_join_rows(distinct_new, stored_rows, identity)
 
     out = existing.select(*STORED_COLUMNS)
@@ -347,18 +346,21 @@ def sync_insert_if_absent(p: Prepared, targets: DataFrame, target_rows: DataFram
     return out
 
 
+def row_digest(df: DataFrame, columns: list[str]) -> Column:
+    """SHA-256 over all values of a row.  NULLs are alike, NaNs are alike, and so are both zeros."""
+    values = [(F.col(c) + F.lit(0.0).cast(df.schema[c].dataType)).alias(c)
+              if isinstance(df.schema[c].dataType, (T.FloatType, T.DoubleType)) else F.col(c) for c in columns]
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.sha2(F.to_json(F.struct(*values), exact), 256)
+
+
 def anti_join_rows(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
     """Rows of ``left`` with no equal row in ``right`` (all ``columns``, NULLs equal).
 
-    The join key is a hash of the whole row, so distinct rows spread over tasks;
-    the exact NULL-safe comparison of every column rules out hash collisions.
+    Of ``right`` only a digest per row is moved, never its text.
     """
-    lh = left.withColumn("_h", F.xxhash64(*columns))
-    rh = right.select(*[F.col(c).alias(f"_r_{c}") for c in columns]).withColumn(
-        "_rh", F.xxhash64(*[F.col(f"_r_{c}") for c in columns])
-    )
-    cond = [lh["_h"] == rh["_rh"]] + [lh[c].eqNullSafe(rh[f"_r_{c}"]) for c in columns]
-    return lh.join(rh, cond, "left_anti").drop("_h")
+    stored = right.select(row_digest(right, columns).alias("_digest")).distinct()
+    return left.withColumn("_digest", row_digest(left, columns)).join(stored, "_digest", "left_anti").drop("_digest")
 
 
 def sync_all(p: Prepared, targets: DataFrame, target_rows: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ storage, so a lost executor does not force a recomputation from the sources.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Settings the jobs are designed for.  ``session_settings`` only reports them;
 #: the caller decides.  Adaptive execution re-plans joins from runtime sizes and
@@ -54,35 +56,48 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-#: Row bound under which a frame is broadcast to every task instead of shuffled.
-BROADCAST_MAX_ROWS = 1_000_000
+#: Size under which a frame is broadcast to every task instead of shuffled.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast-hint ``df`` only after checking that it has at most ``max_rows`` rows.
+def _row_bytes(df: DataFrame) -> Column:
+    """About the bytes that a row takes: the length of text, binary and nested values, and 16 for every column."""
+    size = F.lit(16 * len(df.columns))
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)):
+            value = F.col(f"`{f.name}`")
+            text = value if isinstance(f.dataType, (T.StringType, T.BinaryType)) else value.cast("string")
+            size = size + F.coalesce(F.octet_length(text), F.lit(0))
+    return size.cast("bigint")
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast-hint ``df`` only after measuring that it has at most ``max_bytes``.
 
     Beyond the bound the frame is returned as is and the join shuffles both sides
     (sort-merge, with adaptive skew splitting).  Use it on frames that are cheap
-    to count: configuration tables or materialized per-delivery summaries.
+    to read: configuration tables or materialized batches and summaries.
     """
-    from pyspark.sql import functions as F
-
     if getattr(df, "_ferry_small", None) is not None:
         return df
-    small = df.limit(max_rows + 1).count() <= max_rows
+    small = (df.agg(F.sum(_row_bytes(df))).first()[0] or 0) <= max_bytes
     out = F.broadcast(df) if small else df
     out._ferry_small = small
     return out
 
 
+#: Splits from which a scan counts as parallel enough, however many cores there are.
+ENOUGH_SPLITS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Repartition a scan that has fewer partitions than the cluster has cores.
+    """Repartition a scan of few splits that leaves cores idle.
 
-    A large input arrives in many file splits and is returned unchanged; a
-    single unsplittable file (one Parquet row group) would otherwise run its
-    whole CPU-heavy plan in one task.
+    A single unsplittable file (one Parquet row group) would otherwise run its whole
+    CPU-heavy plan in one task.  A scan of ``ENOUGH_SPLITS`` or more is returned
+    unchanged, so no more than a few GB are ever moved for this.
     """
-    sc = df.sparkSession.sparkContext
-    if df.rdd.getNumPartitions() < sc.defaultParallelism:
-        return df.repartition(sc.defaultParallelism)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < min(cores, ENOUGH_SPLITS):
+        return df.repartition(cores)
     return df
