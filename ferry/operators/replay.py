@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferry.functions import jsontext as J
-from ferry.sources.tables import BATCH_KEY, DELIVERY_KEY, DELIVERY_ORDER
+from ferry.sources.tables import BATCH_KEY, DELIVERIES_SCHEMA, DELIVERY_KEY, DELIVERY_ORDER
 
 #: Hex digits of a row's SHA-256 kept as its content hash (60 bits).
 ROW_HASH_HEX_DIGITS = 15
@@ -58,7 +58,9 @@ def content_fingerprint(df: DataFrame, group: list[str], columns: list[str] | No
 
 
 def delivery_content_columns(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c not in NOT_CONTENT]
+    """Content columns in their declared order: a join may have moved them, and load ids must not change."""
+    declared = {c: i for i, c in enumerate(DELIVERIES_SCHEMA.fieldNames())}
+    return sorted((c for c in df.columns if c not in NOT_CONTENT), key=lambda c: declared.get(c, len(declared)))
 
 
 def row_text_with(df: DataFrame, columns: list[str], rendered: dict[str, str]) -> Column:

@@ -139,8 +139,16 @@ class Warehouse:
             self.own_stages -= own
 
     def read_delivered(self) -> DataFrame | None:
-        """One row per delivery that earlier runs have applied or skipped."""
-        return self.spark.read.parquet(self.delivered_path) if path_exists(self.spark, self.delivered_path) else None
+        """One row per delivery that earlier runs have applied or skipped.
+
+        A delivery that came in parts has an entry for each state; the fullest counts.
+        """
+        if not path_exists(self.spark, self.delivered_path):
+            return None
+        entries = self.spark.read.parquet(self.delivered_path)
+        content = ["rows", "content_sum"]
+        known = [c for c in entries.columns if c not in content]
+        return entries.groupBy(*known).agg(F.max(F.struct(*content)).alias("_last")).select(*known, "_last.*")
 
     def add_delivered(self, index: DataFrame) -> None:
         index.write.mode("append").parquet(self.delivered_path)

@@ -633,10 +633,10 @@ def stream_sync_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     wh = Warehouse.for_run(spark, "stream_sync")
     stream = stream_table(spark, data_dir, "deliveries", read_deliveries(spark, table_path(data_dir, "deliveries")).schema)
-    query, stored = sync_stream(stream, _t(spark, data_dir, "targets"), _t(spark, data_dir, "target_rows"),
-                                wh.root, os.path.join(wh.root, "_checkpoint"))
+    query, wh = sync_stream(stream, _t(spark, data_dir, "targets"), _t(spark, data_dir, "target_rows"),
+                            wh.root, os.path.join(wh.root, "_checkpoint"))
     query.awaitTermination()
-    return stored.current().select(*sync.REPORT_COLUMNS)
+    return wh.read_targets(STORED_SCHEMA).select(*sync.REPORT_COLUMNS)
 
 
 def sync_rerun_is_noop(spark: SparkSession, data_dir: str) -> DataFrame:

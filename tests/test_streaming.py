@@ -5,34 +5,42 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from ferry.operators import replay
 from ferry.plans import sync
-from ferry.sources.tables import DELIVERIES_SCHEMA
+from ferry.sources.tables import DELIVERIES_SCHEMA, STORED_SCHEMA
 from ferry.streaming.stream_sync import VersionedTable, sync_stream, upsert_stream
 
 from test_sync import _frames, _got
 
 
 def test_stream_sync_equals_batch_sync_across_restarts(spark):
+    """After a restart come later deliveries, earlier ones and the missing halves of some."""
     targets, deliveries, target_rows = _frames(spark)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     inbox = os.path.join(root, "inbox")
-    # One file per target, so micro-batches cut the history in several places.
-    ids = [r.target_id for r in targets.select("target_id").collect()]
-    for i, tid in enumerate(sorted(ids)):
-        deliveries.where(F.col("target_id") == tid).coalesce(1).write.parquet(os.path.join(inbox, f"part={i:02d}"))
-    checkpoint = os.path.join(root, "_checkpoint")
-
-    def run(files_per_batch):
-        stream = (spark.readStream.schema(DELIVERIES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    times = sorted({r.delivered_at for r in deliveries.select("delivered_at").collect()})
+    first = F.col("delivered_at").between(times[len(times) // 4], times[len(times) // 2]) & (F.col("row_num") % 2 == 0)
+
+    def run():
+        stream = (spark.readStream.schema(DELIVERIES_SCHEMA).option("maxFilesPerTrigger", 1)
                   .option("recursiveFileLookup", "true").parquet(inbox))
-        query, stored = sync_stream(stream, targets, target_rows, os.path.join(root, "wh"), checkpoint)
+        query, wh = sync_stream(stream, targets, target_rows, os.path.join(root, "wh"), os.path.join(root, "_checkpoint"))
         query.awaitTermination()
-        return stored
+        return wh
+
+    for name, part in (("a", first), ("b", ~first)):
+        deliveries.where(part).coalesce(1).write.parquet(os.path.join(inbox, name))
+        wh = run()
+    p = sync.prepare(deliveries, targets)
+    assert _got(wh.read_targets(STORED_SCHEMA)) == _got(sync.sync_all(p, targets, target_rows))
+    loads = p.applied.select("target_id", "load_id", "epoch")
+    assert loads.subtract(wh.committed()).collect() == []
+
 
-    run(3)
-    stored = run(2)
-    expected = _got(sync.sync_all(sync.prepare(deliveries, targets), targets, target_rows))
-    assert _got(stored.current()) == expected
+def test_column_order_does_not_change_load_ids(spark):
+    _, deliveries, _ = _frames(spark)
+    assert (replay.delivery_content_columns(deliveries.select(*reversed(deliveries.columns)))
+            == replay.delivery_content_columns(deliveries))
 
 
 def test_upsert_stream_restart_applies_each_batch_once(spark):
