@@ -5,6 +5,7 @@ lines that have ``min_words`` words together, which hardly repeats by chance.  E
 such hash leads to the first document that has it, so even a passage found in a
 third of all documents gives one pair per document.  Each pair is aligned with a
 patience diff over line hashes, and the aligned blocks go from the later document.
+Passages that no alignment reaches, as they moved or repeat, are looked up by their lines.
 """
 
 from __future__ import annotations
@@ -90,13 +91,34 @@ def patience_matches(old: list[int], new: list[int]) -> dict[int, int]:
     return found
 
 
+def _common_passages(old: list[int], new: list[int], words: list[int], min_words: int) -> set[int]:
+    """Positions in ``new`` of every run of lines with ``min_words`` words that stands anywhere in ``old``.
+
+    Shortest runs from each line on and up to each line cover any longer one.
+    """
+    weight = dict(zip(new, words))
+
+    def runs(lines: list[int]) -> Iterator[tuple[int, int, bytes]]:
+        codes = np.array(lines, np.int64)
+        sizes = np.array([weight.get(x, min_words) for x in lines], np.int64)
+        for i, j in _spans(sizes, min_words):
+            yield i, j, codes[i:j].tobytes()
+        for i, j in _spans(sizes[::-1], min_words):
+            yield len(lines) - j, len(lines) - i, codes[len(lines) - j:len(lines) - i].tobytes()
+
+    known = {run for _, _, run in runs(old)}
+    return {k for i, j, run in runs(new) if run in known for k in range(i, j)}
+
+
 def shared_lines(old: list[int], new: list[int], words: list[int], min_words: int) -> list[int]:
-    """Positions in ``new`` of aligned blocks of at least ``min_words`` words.
+    """Positions in ``new`` of blocks of at least ``min_words`` words that ``old`` has too.
 
-    Passages may stand in another order or more than once, so what is left is aligned
-    again until no block is found.  Blank lines (hash 0) carry no weight.
+    Passages may stand in another order or more than once.  So if the alignment leaves known
+    lines, their passages are looked up, and what is left is aligned again until the two
+    share no block.  Blank lines (hash 0) carry no weight.
     """
     old = [x for x in old if x]
+    known = set(old)
     rest = [j for j, x in enumerate(new) if x]
     gone: list[int] = []
     while rest:
@@ -108,6 +130,8 @@ def shared_lines(old: list[int], new: list[int], words: list[int], min_words: in
             blocks[-1].append(k)
             last = k
         cut = {k for block in blocks if sum(words[rest[k]] for k in block) >= min_words for k in block}
+        if any(new[j] in known for k, j in enumerate(rest) if k not in cut):
+            cut |= _common_passages(old, [new[j] for j in rest], [words[j] for j in rest], min_words)
         if not cut:
             break
         gone += [rest[k] for k in cut]

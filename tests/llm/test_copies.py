@@ -145,6 +145,28 @@ def test_shared_lines_needs_a_long_enough_block():
     assert shared_lines([1, 2], [1, 2], [5, 5], 20) == []
 
 
+def test_shared_lines_finds_passages_that_moved_or_repeat():
+    passage, short = 7, 1
+    assert shared_lines([passage, short], [short, passage], [3, 50], 30) == [1]
+    assert shared_lines([2, passage, 3, passage, 4], [5, passage, 6], [9, 50, 9], 30) == [1]
+    assert shared_lines([2, 7, 8, 9, 3, 7, 8, 9, 4], [5, 7, 8, 9, 6], [9, 20, 20, 2, 9], 30) == [1, 2, 3]
+    assert shared_lines([passage, 2, passage, short], [passage, short], [30, 3], 30) == [0, 1]
+
+
+def test_shared_lines_leaves_no_common_passage():
+    rng = random.Random(7)
+    for _ in range(300):
+        size = [rng.randint(1, 12) for _ in range(9)]
+        old, new = ([rng.randrange(9) + 1 for _ in range(rng.randint(0, 25))] for _ in range(2))
+        cut = shared_lines(old, new, [size[x - 1] for x in new], 20)
+        left = [x for k, x in enumerate(new) if k not in cut]
+        runs = {tuple(old[i:j]) for i, j in combinations(range(len(old) + 1), 2)}
+        assert all(set(range(i, j)) <= set(cut) for i, j in combinations(range(len(new) + 1), 2)
+                   if tuple(new[i:j]) in runs and sum(size[x - 1] for x in new[i:j]) >= 20)
+        assert not any(tuple(left[i:j]) in runs and sum(size[x - 1] for x in left[i:j]) >= 20
+                       for i, j in combinations(range(len(left) + 1), 2))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_duplicates(none).count() == 0
