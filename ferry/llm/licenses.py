@@ -75,7 +75,7 @@ ORDINARY = [
 ]
 UNKNOWN = "unknown"
 SLOT_BITS = 18
-#: Words in a scored stretch; neighbouring stretches of a long paragraph overlap by half.
+#: Words in a scored stretch; neighbouring stretches of a long line overlap by half, those of wrapped lines by more.
 STRETCH = 24
 #: Documents of the corpus that teach the classifier ordinary text, about.
 TRAINING_DOCS = 2_000
@@ -101,8 +101,12 @@ def _grams(words: np.ndarray) -> list[np.ndarray]:
     return [((x * np.uint32(0xC2B2AE3D)) >> np.uint32(32 - SLOT_BITS)).astype(np.int64) for x in (w, two, three)]
 
 
+def _pair_codes(words: np.ndarray) -> list[int]:
+    return ((words[:-1].astype(np.int64) << 32) | words[1:].astype(np.int64)).tolist()
+
+
 def _pairs(words: np.ndarray) -> frozenset[int]:
-    return frozenset(((words[:-1].astype(np.int64) << 32) | words[1:].astype(np.int64)).tolist())
+    return frozenset(_pair_codes(words))
 
 
 def _examples(ordinary: list[np.ndarray], rng: np.random.Generator) -> tuple[list[np.ndarray], np.ndarray]:
@@ -159,33 +163,68 @@ def fit(docs: DataFrame, max_docs: int = TRAINING_DOCS, epochs: int = 6, seed: i
     return LicenseModel(families, weights.astype(np.float32), bias, min(loss, key=loss.get), templates)
 
 
+def _stretches(begin: np.ndarray, end: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of the stretches of each segment of words; empty segments have none."""
+    size = end - begin
+    count = np.maximum(1, -(-(size - STRETCH + step) // step)) * (size > 0)
+    own = np.repeat(np.arange(len(size)), count)
+    start = begin[own] + (np.arange(len(own)) - np.repeat(np.cumsum(count) - count, count)) * step
+    return start, np.minimum(start + STRETCH, end[own])
+
+
+def _place(pairs: list[int], template: frozenset[int]) -> tuple[int, int]:
+    """First and last word of the part of a stretch that has most of the template's word pairs."""
+    hits = np.array([k for k, p in enumerate(pairs) if p in template])
+    ends = np.searchsorted(hits, hits + len(template))
+    best = int((ends - np.arange(len(hits))).argmax())
+    return int(hits[best]), int(hits[ends[best] - 1]) + 1
+
+
 def notices(text: str | None, model: LicenseModel) -> Iterator[tuple[int, str, float, float]]:
-    """Paragraph number, family, probability and template similarity of each notice, one per paragraph and family."""
+    """Line number, family, probability and template similarity of each notice, one per line and family.
+
+    Stretches are cut from single lines and, for wrapped notices, from paragraphs: neighbouring lines with words.
+    If families claim the same words, the one with the more similar template has them.  A wrapped notice that
+    follows a line with a notice of its family belongs to that.
+    """
     lines = (text or "").split("\n")
     words = [word_hashes(line) for line in lines]
     counts = np.array([len(w) for w in words])
     if not counts.sum():
         return
     flat, ends = np.concatenate(words), np.cumsum(counts)
-    per_line = np.maximum(1, -(-(counts - STRETCH // 2) // (STRETCH // 2))) * (counts > 0)
-    line = np.repeat(np.arange(len(lines)), per_line)
-    nth = np.arange(len(line)) - np.repeat(np.cumsum(per_line) - per_line, per_line)
-    start = (ends - counts)[line] + nth * (STRETCH // 2)
-    end = np.minimum(start + STRETCH, ends[line])
-    total = np.tile(model.bias, (len(line), 1))
+    line = np.repeat(np.arange(len(lines)), counts)
+    start, end = _stretches(ends - counts, ends, STRETCH // 2)
+    edges = np.diff(np.concatenate(([0], counts > 0, [0])).astype(np.int8))
+    more, more_end = _stretches((ends - counts)[edges[:-1] == 1], ends[edges[1:] == -1], STRETCH // 6)
+    wrapped = line[more] < line[more_end - 1]
+    start, end = np.concatenate((start, more[wrapped])), np.concatenate((end, more_end[wrapped]))
+    total = np.tile(model.bias, (len(start), 1))
     for size, slots in enumerate(_grams(flat)):
         if len(slots):
             sums = np.concatenate((np.zeros((1, len(model.families))), np.cumsum(model.weights[slots], axis=0, dtype=np.float64)))
             total += sums[np.minimum(np.maximum(start, end - size), len(slots))] - sums[np.minimum(start, len(slots))]
     chance = _softmax(total / model.temperature)
     best = chance.argmax(1)
-    found: dict[tuple[int, str], tuple[float, float]] = {}
+    claims = []
     for n in np.flatnonzero((best < len(model.families) - 1) & (chance.max(1) >= LEAST_PROBABILITY)):
-        family, there = model.families[best[n]], _pairs(flat[start[n]:end[n]])
-        close = max(len(p & there) / len(p) for f, p in model.templates if f == family)
+        family, there = model.families[best[n]], _pair_codes(flat[start[n]:end[n]])
+        close, template = max(((len(p.intersection(there)) / len(p), p) for f, p in model.templates if f == family), key=lambda x: x[0])
         if close >= LEAST_SIMILARITY:
-            key = (int(line[n]), family)
-            found[key] = max(found.get(key, (0.0, 0.0)), (float(chance[n, best[n]]), close))
+            a, b = _place(there, template)
+            claims.append((close, float(chance[n, best[n]]), int(start[n]) + a, int(start[n]) + b, int(best[n])))
+    owner, kept = np.full(len(flat), -1), []
+    for close, p, a, b, k in sorted(claims, reverse=True):
+        if 2 * ((owner[a:b + 1] >= 0) & (owner[a:b + 1] != k)).sum() <= b + 1 - a:
+            owner[a:b + 1] = k
+            kept.append((line[a] < line[b], a, int(line[a]), int(line[b]), model.families[k], p, close))
+    found: dict[tuple[int, str], tuple[float, float]] = {}
+    first: dict[tuple[int, str], int] = {}  # where the notice that covers a line begins
+    for wraps, _, top, last, family, p, close in sorted(kept):
+        at = next((first[k, family] for k in range(top - wraps, last + 1) if (k, family) in first), top)
+        for k in range(top, last + 1):
+            first.setdefault((k, family), at)
+        found[at, family] = max(found.get((at, family), (0.0, 0.0)), (p, close))
     for (at, family), (p, close) in found.items():
         yield at, family, p, close
 
@@ -201,7 +240,7 @@ def _scan(batches: Iterator[pa.RecordBatch], shared: Broadcast[LicenseModel]) ->
 
 
 def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """One row per notice: ``doc_id, paragraph`` (line number from 0), ``family, probability, similarity``.
+    """One row per notice: ``doc_id, paragraph`` (number from 0 of the line on which it begins), ``family, probability, similarity``.
 
     Texts without a notice, null and empty ones included, have no rows.  Repeated rows are reported
     as often as they occur.  Other columns are ignored.

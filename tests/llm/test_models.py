@@ -88,6 +88,29 @@ def test_licence_notices(spark, train):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in got) == [(1, 1, "MIT"), (2, 0, "Apache-2.0"), (3, 0, "GPL-3.0")]
 
 
+def test_wrapped_licence_headers(train):
+    terms = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU"
+    later = "of the License, or\n(at your option) any later version."
+    headers = {
+        "GPL-3.0": f"{terms} General Public License as published by\nthe Free Software Foundation, either version 3 {later}",
+        "GPL-2.0": f"{terms} General Public License as published by\nthe Free Software Foundation; either version 2 {later}",
+        "AGPL-3.0": f"{terms} Affero General Public License as published\nby the Free Software Foundation, either version 3 {later}",
+        "BSD": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+    }
+    model = licenses.fit(train)
+    for family, header in headers.items():
+        for before in range(0, 20, 3):
+            lines = [" ".join(SENTENCES["en"].split()[:before]), *header.split("\n")]
+            got = list(licenses.notices("\n".join(f" * {x}" for x in lines), model))
+            assert [(at, f) for at, f, *_ in got] == [(1 if family == "BSD" else 2, family)]
+
+
+def test_neighbouring_lines_keep_their_own_notices(train):
+    text = "Released under the MIT License.\nReleased under the MIT License.\nLicensed under the Apache License, Version 2.0."
+    got = licenses.notices(text, licenses.fit(train))
+    assert sorted((at, f) for at, f, *_ in got) == [(0, "MIT"), (1, "MIT"), (2, "Apache-2.0")]
+
+
 def test_domain_totals_meet_their_targets(train, test_rows):
     model = mixing.fit_domains(train)
     rates = mixing.document_rates(test_rows, model, {"good": 0.9, "bad": 0.1}).collect()
