@@ -122,10 +122,26 @@ def _totals(batches: Iterator[pa.RecordBatch], moves: list[np.ndarray], domains:
     yield pa.RecordBatch.from_pydict({"k": np.arange(domains * (domains + 1)), "v": np.concatenate((now, change.ravel()))})
 
 
+def domain_goals(now: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Tokens to aim for per domain, given those there are and the target shares (sum 1).
+
+    The domain with the largest share is kept whole.  The shares of the others are upper limits, so
+    a domain with less text than its share is kept whole too and does not shrink the rest.
+    """
+    main = max(range(len(now)), key=lambda k: (wanted[k], now[k]))
+    rest = np.array([k for k in range(len(now)) if k != main and wanted[k] > 0], np.int64)
+    rest = rest[np.argsort(now[rest] / wanted[rest])]
+    # The total if the first n of the others, those with least text for their share, are below their limits.
+    totals = (now[main] + np.append(0, np.cumsum(now[rest]))) / (1 - np.append(np.cumsum(wanted[rest][::-1])[::-1], 0))
+    goal = np.minimum(now, wanted * totals.min())
+    goal[main] = now[main]
+    return goal
+
+
 def fit_rates(classified: DataFrame, shares: dict[str, float], domains: list[str]) -> list[np.ndarray]:
     """Moves of projected gradient descent on the squared error of the domain totals.
 
-    The total is the largest at which no domain has to be repeated.  A step is the gradient in the
+    The totals to reach are those of ``domain_goals``.  A step is the gradient in the
     metric of the documents' own posteriors.  A step that makes the error larger is taken back and tried at half its size.
     """
     share = np.array([max(0.0, shares.get(d, 0.0)) for d in domains])
@@ -143,7 +159,7 @@ def fit_rates(classified: DataFrame, shares: dict[str, float], domains: list[str
             return []
         now, change = flat[: len(domains)], flat[len(domains):].reshape(len(domains), -1)
         if goal is None:
-            goal = wanted * min(now[k] / wanted[k] for k in range(len(domains)) if wanted[k] > 0)
+            goal = domain_goals(now, wanted)
         error = np.abs(goal - now).sum() / max(1.0, goal.sum())
         if error < best * 0.999:
             moves.append(size * step)
@@ -174,7 +190,8 @@ def _classified(docs: DataFrame, shared: Broadcast[DomainModel]) -> DataFrame:
 def document_rates(docs: DataFrame, model: DomainModel, shares: dict[str, float]) -> DataFrame:
     """``doc_id, tokens, posterior, rate, copies`` for each row of ``docs``.
 
-    ``shares`` are target shares of tokens per domain, 0 for those not named.  ``copies`` is the
+    ``shares`` are target shares of tokens per domain, 0 for those not named.  The domain with the largest
+    share is kept whole; the other shares are upper limits where a domain has too little text.  ``copies`` is the
     rate rounded up or down by a hash of ``doc_id``, so that totals are right on average.
     Null and empty texts have no tokens; they are classified too.  Other columns are ignored.
     """

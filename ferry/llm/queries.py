@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ferry.llm import exact_dedup, language_id, licenses, line_dedup, mixing, packing, secrets, simhash, toxicity, vector_search
 
-#: Target shares of tokens: good prose, poor text and toxic text.
+#: Target shares of tokens: good prose, poor text and toxic text; the last two are upper limits.
 MIX = {"good": 0.92, "poor": 0.05, "toxic": 0.03}
 
 

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from ferry.llm import language_id, licenses, mixing, toxicity
@@ -122,6 +123,22 @@ def test_domain_totals_meet_their_targets(train, test_rows):
     assert mixed.count() == sum(r.copies for r in rates)
 
 
+def test_scarce_domains_do_not_shrink_the_mix(spark, train):
+    data = [r for r in corpus(3, 1200) if not r[3]][:800] + [r for r in corpus(4, 50) if r[3]][:2]
+    model = mixing.fit_domains(train)
+    rates = mixing.document_rates(spark.createDataFrame(data, SCHEMA), model, {"good": 0.7, "bad": 0.3}).collect()
+    assert {r.copies for r in rates} == {1}
+
+
+def test_shares_of_smaller_domains_are_upper_limits():
+    wanted = np.array([0.92, 0.05, 0.03])
+    assert mixing.domain_goals(np.array([95.0, 4, 1]), wanted).tolist() == [95, 4, 1]
+    assert mixing.domain_goals(np.array([92.0, 50, 30]), wanted) == pytest.approx([92, 5, 3])
+    goal = mixing.domain_goals(np.array([97.0, 0, 30]), wanted)
+    assert goal == pytest.approx([97, 0, 3])
+    assert mixing.domain_goals(np.array([90.0, 10]), np.array([0.5, 0.5])).tolist() == [90, 10]
+
+
 def test_empty_tables(spark, train):
     none = train.limit(0)
     assert language_id.identify(none, language_id.fit(train)).count() == 0
