@@ -195,14 +195,18 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """Rows of ``docs``, all columns, whose text has a language; texts without letters go."""
+    """Rows of ``docs``, all columns, whose text has a language; texts without letters go.
+
+    A model that knows no language rejects nothing else.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = list(docs.columns)
     fields = docs.select(*[F.col(f"`{n}`") for n in names])
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            known = [label(t, shared.value, penalty)[0] != UNKNOWN for t in part.column("text").to_pylist()]
+            known = [label(t, shared.value, penalty)[0] != UNKNOWN if shared.value.languages else bool(_LETTER.search(t or ""))
+                     for t in part.column("text").to_pylist()]
             yield part.filter(pa.array(known, pa.bool_()))
 
     return fields.mapInArrow(keep, docs.schema)

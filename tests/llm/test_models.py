@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ferry.llm import language_id, licenses, mixing, toxicity
 
@@ -65,6 +66,12 @@ def test_only_texts_without_letters_are_rejected(train, test_rows):
     assert kept.where("doc_id < 1000").count() == 200
 
 
+def test_texts_are_kept_when_no_language_is_known(train, test_rows):
+    kept = language_id.keep_identified(test_rows, language_id.fit(train.withColumn("lang", F.lit(None).cast("string"))))
+    assert kept.where("doc_id >= 1000").select("doc_id").distinct().count() == 3
+    assert kept.where("doc_id < 1000").count() == 200
+
+
 def test_toxic_texts_are_found(train, test_rows):
     got = toxicity.score_toxicity(test_rows, toxicity.fit(train)).join(test_rows.select("doc_id", "toxic"), "doc_id").collect()
     known = [r for r in got if r.toxic is not None]
