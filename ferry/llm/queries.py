@@ -10,7 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import exact_dedup, language_id, licenses, line_dedup, mixing, packing, secrets, simhash, toxicity, vector_search
+from ferry.llm import (
+    divergence, exact_dedup, language_id, length_buckets, licenses, line_dedup, mixing, packing, secrets, simhash, toxicity,
+    vector_search, whitening,
+)
 
 #: Target shares of tokens: good prose, poor text and toxic text; the last two are upper limits.
 MIX = {"good": 0.92, "poor": 0.05, "toxic": 0.03}
@@ -20,9 +23,9 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The word tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer, by default the word tokenizer, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,3 +98,19 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often to use each document so that good, poor and toxic text have their target shares."""
     docs = _table(spark, sf_dir, "documents")
     return mixing.document_rates(docs, domain_model(docs, _table(spark, sf_dir, "labels")), MIX)
+
+
+def diverging_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each one off."""
+    return divergence.source_divergence(_table(spark, sf_dir, "documents"))
+
+
+def unpadded_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's tokens cut into sequences whose lengths are powers of two, up to 2048."""
+    return length_buckets.cut_documents(_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), capacity=2048)
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector along the eight main components of all, each with variance 1."""
+    whitened = whitening.whiten(_table(spark, sf_dir, "embeddings"), components=8)
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
