@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from ferry.llm.batches import text_slices
 from ferry.session import broadcast_if_small, materialize
 
-#: Text bytes whose terms are sorted together.
-SORTED_BYTES = 8 << 20
 #: Sources whose divergences a task adds up at a time; languages with more are shared out.
 SOURCE_BLOCK = 256
 #: Cells of terms by sources that a task compares at a time.
@@ -112,7 +110,7 @@ def count_terms(data: np.ndarray, offsets: np.ndarray, group: np.ndarray) -> Ite
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text_slices(batches, most=SORTED_BYTES):
+    for part in text_slices(batches):
         pairs = list(zip(part.column("lang").to_pylist(), part.column("source").to_pylist()))
         names = sorted(set(pairs))
         number = {name: k for k, name in enumerate(names)}
@@ -217,9 +215,9 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10) -> Dat
     """
     spark = docs.sparkSession
     counts = materialize(term_counts(docs))
-    kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(
-        F.col("docs") >= min_docs).drop("docs")
-    counts = materialize(counts.drop("docs").join(kept, ["lang", "term"]))
+    kept = materialize(counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(
+        F.col("docs") >= min_docs).drop("docs"))
+    counts = materialize(counts.drop("docs").join(broadcast_if_small(kept), ["lang", "term"]))
 
     languages = kept.groupBy("lang").agg(F.count("*").alias("kept_terms"), F.sum("lang_n").alias("lang_total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
