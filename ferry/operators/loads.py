@@ -17,12 +17,14 @@ from pyspark.sql import types as T
 
 from ferry.functions import typemap
 from ferry.operators.conform import declared_decimal
-from ferry.operators.sinks import Warehouse
+from ferry.operators.sinks import RANGE_COLUMN, RANGE_KEY_PROPERTY, RANGE_WIDTH_PROPERTY, Warehouse, with_ranges
 from ferry.plans import sync
 from ferry.sources.tables import STORED_SCHEMA
 
 #: Table property holding a target's declared (unenforced) key columns.
 KEY_PROPERTY = "ferry.primary_key"
+#: Rows that a key range of a stored table holds, at most.
+RANGE_ROWS = 1_000_000
 
 
 def _quote(name: str) -> str:
@@ -42,6 +44,23 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, keys: lis
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{props}")
 
 
+def create_ranged_table(spark: SparkSession, name: str, rows: DataFrame, keys: list[str]) -> None:
+    """Create a table that is cut into ranges of its first key, a whole number, and fill it with ``rows``.
+
+    A merge into such a table rewrites only the ranges that it touches (see
+    :func:`ferry.operators.sinks.merge_into`).  A range has about a hundredth of the rows, or ``RANGE_ROWS`` if that is less.
+    """
+    key = _quote(keys[0])
+    span = rows.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("low"), F.max(key).alias("high")).first()
+    per_range = min(RANGE_ROWS, -(-span.n // 100))
+    width = 1 if span.low is None else max(1, -(-(span.high - span.low + 1) * per_range // span.n))
+    cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in rows.schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({cols}, {RANGE_COLUMN} bigint) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+              f"PARTITIONED BY ({RANGE_COLUMN}) TBLPROPERTIES ('{KEY_PROPERTY}' = '{','.join(keys)}', "
+              f"'{RANGE_KEY_PROPERTY}' = '{keys[0]}', '{RANGE_WIDTH_PROPERTY}' = '{width}')")
+    with_ranges(rows, name).hint("rebalance", RANGE_COLUMN).write.insertInto(name)
+
+
 def append_to_new_table(spark: SparkSession, df: DataFrame, wh: Warehouse, name: str) -> DataFrame:
     """Create an empty table with ``df``'s schema, append ``df``, return the table."""
     db = create_database(spark, wh, "ferry")

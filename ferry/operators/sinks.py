@@ -4,29 +4,34 @@ Layout under ``root``:
 
 * ``tables/target_id=<id>/``: the stored rows of each target (Parquet, one
   partition per target);
-* ``stage/<token>/``: a merged result waiting to be published;
+* ``stage/<token>/``: a merged result waiting to be published, and ``stage_log/``: what each one is for;
+* ``turns/``: which run writes now (see :mod:`ferry.operators.turns`);
 * ``load_log/``: one entry per load and state (``staged``, ``committed``), and one per
   target once its first contents are published (``created``);
 * ``quarantine/``: rejected rows with their reasons.
 
 Publishing overwrites exactly the partitions of the targets in the stage
 (dynamic partition overwrite), so a table is never read and overwritten by the
-same job.  The stage is logged before publishing and stays until the publish has
-ended, so a retry finishes an interrupted publish from it.  A stage is then
+same job.  The stage is logged once it is whole and stays until the publish has
+ended, so a retry finds it by its exact purpose and finishes the publish from it.  A stage is then
 dropped by the process that wrote it; one left by a process that died stays in
 ``stage/`` after the retry.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ferry.operators import turns
 from ferry.session import checkpoint_dir, materialize
+from ferry.sources.batches import batch_number
 
 LOG_SCHEMA = T.StructType([
     T.StructField("target_id", T.LongType()),
@@ -39,7 +44,16 @@ LOG_SCHEMA = T.StructType([
     T.StructField("state", T.StringType()),
     T.StructField("row_count", T.LongType()),
     T.StructField("logged_at", T.TimestampType()),
+    T.StructField("table_name", T.StringType()),
 ])
+STAGE_LOG_SCHEMA = "name string, path string"
+DELIVERED_SCHEMA = ("target_id long, run_id string, stream_id string, batch_seq long, attempt int, rows long, "
+                    "content_sum decimal(38,0), delivered_at timestamp")
+
+#: Partition column of tables that are cut into key ranges, and the table properties that say how.
+RANGE_COLUMN = "key_range"
+RANGE_KEY_PROPERTY = "ferry.range_key"
+RANGE_WIDTH_PROPERTY = "ferry.range_width"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -70,6 +84,7 @@ class Warehouse:
         self.log_path = os.path.join(root, "load_log")
         self.quarantine_path = os.path.join(root, "quarantine")
         self.stage_root = os.path.join(root, "stage")
+        self.stage_log_path = os.path.join(root, "stage_log")
         self.delivered_path = os.path.join(root, "delivered")
         self.own_stages: set[str] = set()
 
@@ -78,6 +93,10 @@ class Warehouse:
         """A fresh warehouse folder for one run, under the session's shared folder."""
         return cls(spark, os.path.join(shared_root(spark), "ferry", f"{name}-{uuid.uuid4().hex}"))
 
+    def turn(self, lease: float = turns.LEASE) -> AbstractContextManager[int]:
+        """The right to write to this warehouse, which one run at a time has."""
+        return turns.turn(self.spark, os.path.join(self.root, "turns"), lease)
+
     def has_tables(self) -> bool:
         """Whether target tables were published here before."""
         return path_exists(self.spark, self.tables)
@@ -93,11 +112,12 @@ class Warehouse:
         return self.spark.read.parquet(self.quarantine_path)
 
     def log(self, entries: DataFrame, state: str) -> None:
-        """Append load-log entries (one per load) in ``state``."""
+        """Append load-log entries (one per load) in ``state``; columns that ``entries`` lacks are NULL."""
         out = entries.withColumn("state", F.lit(state)).withColumn("logged_at", F.current_timestamp())
         if state != "committed":
-            out = out.withColumn("row_count", F.lit(None).cast("bigint"))
-        out.select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields]).write.mode("append").parquet(
+            out = out.drop("row_count")
+        out.select(*[(F.col(f.name) if f.name in out.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                     for f in LOG_SCHEMA.fields]).write.mode("append").parquet(
             self.log_path
         )
 
@@ -117,18 +137,26 @@ class Warehouse:
         """Targets whose first contents are published as a whole."""
         return [r.target_id for r in self.read_log().where(F.col("state") == "created").select("target_id").distinct().collect()]
 
-    def stage(self, stored: DataFrame, name: str = "result", partition_by: tuple[str, ...] = ("target_id",)) -> str:
-        """Write a result to a fresh stage folder and return its path."""
-        path = os.path.join(self.stage_root, f"{name}-{uuid.uuid4().hex}")
+    def stage(self, stored: DataFrame, name: str | None = None, partition_by: tuple[str, ...] = ("target_id",)) -> str:
+        """Write a result to a fresh stage folder and return its path.
+
+        A ``name`` says what the stage is for.  It is logged after the last row is written, so a
+        named stage that the log has is whole.
+        """
+        path = os.path.join(self.stage_root, uuid.uuid4().hex)
         self.own_stages.add(path)
         stored.write.partitionBy(*partition_by).parquet(path)
+        if name is not None:
+            self.spark.createDataFrame([(name, path)], STAGE_LOG_SCHEMA).write.mode("append").parquet(self.stage_log_path)
         return path
 
     def finished_stage(self, name: str) -> str | None:
-        """A wholly written stage called ``name`` that an interrupted publish has left."""
-        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.stage_root, f"{name}-*/_SUCCESS")
-        found = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
-        return found[0].getPath().getParent().toString() if found else None
+        """The wholly written stage of exactly this ``name`` that an interrupted publish has left."""
+        if not path_exists(self.spark, self.stage_log_path):
+            return None
+        log = self.spark.read.schema(STAGE_LOG_SCHEMA).parquet(self.stage_log_path)
+        left = [r.path for r in log.where(F.col("name") == name).collect() if path_exists(self.spark, r.path)]
+        return left[0] if left else None
 
     def drop_stage(self, path: str) -> None:
         """Delete a stage that this object wrote."""
@@ -145,7 +173,7 @@ class Warehouse:
         """
         if not path_exists(self.spark, self.delivered_path):
             return None
-        entries = self.spark.read.parquet(self.delivered_path)
+        entries = self.spark.read.schema(DELIVERED_SCHEMA).parquet(self.delivered_path)
         content = ["rows", "content_sum"]
         known = [c for c in entries.columns if c not in content]
         return entries.groupBy(*known).agg(F.max(F.struct(*content)).alias("_last")).select(*known, "_last.*")
@@ -170,7 +198,7 @@ class Warehouse:
         that name has left instead of computing the result from half-changed tables;
         the stage then stays until the caller drops it.  Returns the stage's path.
         """
-        path = (name and self.finished_stage(name)) or self.stage(stored, name or "result")
+        path = (name and self.finished_stage(name)) or self.stage(stored, name)
         if loads is not None:
             self.log(loads, "staged")
         self.publish(path, stored.schema)
@@ -224,9 +252,24 @@ def _aligned(df: DataFrame, table: str) -> DataFrame:
     return align_to_target(df, schema)
 
 
+def range_settings(spark: SparkSession, table: str) -> tuple[str, int] | None:
+    """Key column and width of the key ranges that a table is stored in, if it is."""
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return (props[RANGE_KEY_PROPERTY], int(props[RANGE_WIDTH_PROPERTY])) if RANGE_KEY_PROPERTY in props else None
+
+
+def with_ranges(rows: DataFrame, table: str) -> DataFrame:
+    """Rows with the number of the key range that they have in ``table``; unchanged if it has no ranges."""
+    settings = range_settings(rows.sparkSession, table)
+    if settings is None:
+        return rows
+    key, width = settings
+    return rows.withColumn(RANGE_COLUMN, batch_number(F.col(f"`{key}`"), width))
+
+
 def append(df: DataFrame, table: str) -> None:
     """Append a batch to an existing table (fails when the table is missing); keys are not checked."""
-    _aligned(df, table).write.insertInto(table)
+    _aligned(with_ranges(df, table), table).write.insertInto(table)
 
 
 def truncate_insert(df: DataFrame, table: str, batch_seq: int) -> None:
@@ -236,24 +279,34 @@ def truncate_insert(df: DataFrame, table: str, batch_seq: int) -> None:
 
 def merge_into(batch: DataFrame, table: str, keys: list[str], update_cols: list[str] | None,
                wh: Warehouse, load_id: str) -> None:
-    """Upsert a batch into a stored table, once for each ``load_id``.
+    """Upsert a batch into a stored table, once for each ``load_id`` of that table.
 
     The merged result is written to a stage first (a table cannot be overwritten by
     a query that reads it), then the table is overwritten from the stage.  When that
     breaks off, the table may be empty or torn: calling again with the same
     ``load_id`` publishes the stage and never reads the table.  A load that ``wh``
-    logs as committed changes nothing.
+    logs as committed for the table changes nothing.
+
+    Of a table in key ranges (:func:`ferry.operators.loads.create_ranged_table`) only the
+    ranges with keys of the batch are read and written; all other files stay as they are.
     """
     spark = batch.sparkSession
-    if not wh.read_log().where((F.col("load_id") == load_id) & (F.col("state") == "committed")).isEmpty():
-        return
-    path = wh.finished_stage(load_id) or stage_merge(batch, table, keys, update_cols, wh, load_id)
-    staged = spark.read.schema(spark.table(table).schema).parquet(path)
-    staged.write.insertInto(table, overwrite=True)
-    entry = spark.createDataFrame([(load_id, "upsert", staged.count())], "load_id string, mode string, row_count long")
-    wh.log(entry.select(*[F.col(f.name) if f.name in entry.columns else F.lit(None).cast(f.dataType).alias(f.name)
-                          for f in LOG_SCHEMA.fields]), "committed")
-    wh.drop_stage(path)
+    with wh.turn():
+        own = wh.read_log().where((F.col("load_id") == load_id) & F.col("table_name").eqNullSafe(table))
+        if not own.where("state = 'committed'").isEmpty():
+            return
+        path = wh.finished_stage(_merge_name(table, load_id)) or stage_merge(batch, table, keys, update_cols, wh, load_id)
+        staged = spark.read.schema(spark.table(table).schema).parquet(path)
+        if RANGE_COLUMN in staged.columns:
+            staged = staged.hint("rebalance", RANGE_COLUMN)
+        staged.write.insertInto(table, overwrite=True)
+        wh.log(spark.createDataFrame([(load_id, table, "upsert", staged.count())],
+                                     "load_id string, table_name string, mode string, row_count long"), "committed")
+        wh.drop_stage(path)
+
+
+def _merge_name(table: str, load_id: str) -> str:
+    return json.dumps(["merge", table, load_id])
 
 
 def stage_merge(batch: DataFrame, table: str, keys: list[str], update_cols: list[str] | None,
@@ -261,5 +314,12 @@ def stage_merge(batch: DataFrame, table: str, keys: list[str], update_cols: list
     """First half of :func:`merge_into`: write the merged rows to a stage and return its path."""
     from ferry.operators.merge import upsert
 
-    merged = upsert(batch.sparkSession.table(table), _aligned(batch, table), keys, update_cols)
-    return wh.stage(merged, load_id, partition_by=())
+    target, settings = batch.sparkSession.table(table), range_settings(batch.sparkSession, table)
+    if settings:
+        if settings[0] not in keys:
+            raise ValueError(f"{table} is stored in ranges of {settings[0]}, which is no key of this merge")
+        batch = materialize(with_ranges(batch, table))
+        touched = [r[0] for r in batch.select(RANGE_COLUMN).distinct().collect()]  # at most one number for each range
+        target = target.where(F.col(RANGE_COLUMN).isin(touched))
+    merged = upsert(target, _aligned(batch, table), keys, update_cols)
+    return wh.stage(merged, _merge_name(table, load_id), partition_by=())

@@ -35,6 +35,14 @@ def load_once(deliveries: DataFrame, identity: list[str], arrival: str, wh: Ware
     )
     first = Window.partitionBy(identity[0], "load_id").orderBy(arrival)
     fresh = fp.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).drop("_rn")
+    fresh = materialize(fresh)
+    with wh.turn():  # two runs with the same batch: the second finds it committed
+        _append(deliveries, identity, arrival, wh, mode, fresh)
+    return wh.read_targets()
+
+
+def _append(deliveries: DataFrame, identity: list[str], arrival: str, wh: Warehouse, mode: str, fresh: DataFrame) -> None:
+    """Append the ``fresh`` loads that the load log does not show as committed."""
     done = wh.committed().select("target_id", "load_id")
     fresh = materialize(fresh.join(done, [identity[0], "load_id"], "left_anti"))
     rows = deliveries.join(broadcast_if_small(fresh.select(*identity, arrival, "load_id")), identity + [arrival])
@@ -44,4 +52,3 @@ def load_once(deliveries: DataFrame, identity: list[str], arrival: str, wh: Ware
         F.col("rows").alias("row_count"),
     )
     wh.append_loads(rows.drop(arrival), loads)
-    return wh.read_targets()

@@ -176,8 +176,12 @@ def prepare(deliveries: DataFrame, targets: DataFrame, earlier: DataFrame | None
     (``committed``).  A new first batch of a refresh empties its target, so that
     everything after it applies, loaded before or not.
     """
-    settings = broadcast_if_small(settings_of(targets))
-    rows = with_rendered_json(flag_rows(deliveries, settings))
+    return choose(hashed_rows(deliveries, targets), targets, earlier, committed)
+
+
+def hashed_rows(deliveries: DataFrame, targets: DataFrame) -> DataFrame:
+    """Delivered rows with their target's settings, reasons against loading, JSON text and content hash, computed once."""
+    rows = with_rendered_json(flag_rows(deliveries, broadcast_if_small(settings_of(targets))))
     content = replay.delivery_content_columns(deliveries)
     rendered = {}
     for c in content:
@@ -187,7 +191,13 @@ def prepare(deliveries: DataFrame, targets: DataFrame, earlier: DataFrame | None
             rendered[c] = _json_col(c)
     rows = rows.withColumn("_row_hash", replay.text_hash(replay.row_text_with(rows, content, rendered)))
     nested = [c for c in rendered if c in rows.columns] + [c for c in rows.columns if c.endswith("_sorted")]
-    rows = materialize(rows.drop(*nested))
+    return materialize(rows.drop(*nested))
+
+
+def choose(rows: DataFrame, targets: DataFrame, earlier: DataFrame | None = None,
+           committed: DataFrame | None = None) -> Prepared:
+    """Second half of :func:`prepare`: the deliveries of ``rows`` that apply."""
+    settings = broadcast_if_small(settings_of(targets))
     index = replay.delivery_index(rows, settings, row_hash="_row_hash", earlier=earlier)
     if committed is not None:
         done = committed.select(*replay.LOGGED_BATCH).distinct().withColumn("_done", F.lit(True))

@@ -38,7 +38,7 @@ def test_runs_end_as_one_sync_does(spark):
     for part in [*parts, parts[-1]]:
         runs.sync_run(wh, part, targets)
     assert _got(wh.read_targets(STORED_SCHEMA)) == want
-    assert wh.finished_stage("*") is None
+    assert os.listdir(wh.stage_root.removeprefix("file:")) == []
 
 
 @pytest.mark.parametrize("step", ["publish", "add_delivered"])

@@ -52,6 +52,21 @@ def test_merge_finishes_after_a_stop_during_the_overwrite(spark, table):
     assert wh.read_log().where("state = 'committed'").count() == 1
 
 
+def test_each_load_finds_its_own_stage(spark, table):
+    """Similar load ids, and one id on two tables, after a stop; the second attempt is another process."""
+    other = f"{table}_other"
+    spark.sql(f"CREATE TABLE {other} (k bigint, a string, b string) USING parquet")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    batch = {t: spark.createDataFrame([(1, t[-5:], "x")], "k bigint, a string, b string") for t in (table, other)}
+    sinks.stage_merge(batch[other], other, ["k"], None, sinks.Warehouse(spark, root), "day-1-2")
+    sinks.stage_merge(batch[other], other, ["k"], None, sinks.Warehouse(spark, root), "day-1")
+    for t in (table, other, table):
+        sinks.merge_into(batch[t], t, ["k"], None, sinks.Warehouse(spark, root), "day-1")
+    assert rows(spark, table) == [(1, table[-5:], "x")] and rows(spark, other) == [(1, other[-5:], "x")]
+    log = sinks.Warehouse(spark, root).read_log()
+    assert sorted(r.table_name for r in log.where("load_id = 'day-1' AND state = 'committed'").collect()) == sorted([table, other])
+
+
 def test_empty_first_refresh_batch_empties_the_table(spark, table):
     sinks.append(spark.createDataFrame([(1, "x", "x")], "k bigint, a string, b string"), table)
     sinks.truncate_insert(spark.createDataFrame([], "k bigint, a string, b string"), table, 1)

@@ -31,6 +31,9 @@ def test_stream_sync_equals_batch_sync_across_restarts(spark):
     for name, part in (("a", first), ("b", ~first)):
         deliveries.where(part).coalesce(1).write.parquet(os.path.join(inbox, name))
         wh = run()
+        for folder, _, files in os.walk(os.path.join(root, "wh")):  # as on clusters that write no such markers
+            for marker in {"_SUCCESS", "._SUCCESS.crc"} & set(files):
+                os.remove(os.path.join(folder, marker))
     p = sync.prepare(deliveries, targets)
     assert _got(wh.read_targets(STORED_SCHEMA)) == _got(sync.sync_all(p, targets, target_rows))
     loads = p.applied.select("target_id", "load_id", "epoch")
