@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferry.operators import turns
-from ferry.session import checkpoint_dir, materialize
+from ferry.session import checkpoint_dir, materialize, remove_folder
 from ferry.sources.batches import batch_number
 
 LOG_SCHEMA = T.StructType([
@@ -163,7 +163,7 @@ class Warehouse:
         hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         own = {p for p in self.own_stages if os.path.basename(p) == hpath.getName()}
         if own:
-            hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+            remove_folder(self.spark, path)
             self.own_stages -= own
 
     def read_delivered(self) -> DataFrame | None:
