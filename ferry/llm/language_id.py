@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -75,7 +76,9 @@ def _script_of(points: np.ndarray) -> np.ndarray:
 def learning_sample(docs: DataFrame, most: int) -> DataFrame:
     """About ``most`` rows at most, chosen by a hash of ``doc_id``; all if there are fewer."""
     share = min(1.0, most / max(1, docs.count()))
-    return docs.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < int(share * (1 << 20)) + (share == 1.0))
+    tag = F.xxhash64("doc_id", F.lit(7))
+    fine = F.pmod(tag, F.lit(1 << 20)) * (1 << 20) + F.pmod(F.shiftright(tag, 20), F.lit(1 << 20))
+    return docs.where(fine < max(1, int(share * (1 << 40))) + (share == 1.0))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,14 +138,14 @@ def word_scores(text: str, model: LanguageModel) -> tuple[np.ndarray, np.ndarray
 def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     """Language of each word on the path with the highest sum of scores less penalties (Viterbi).
 
-    Most texts need no search: if no run of words gains more than the penalty by leaving
-    the best single language, then no path with changes can win.
+    Most texts need no search.  A path of m languages has m - 1 changes, so it cannot win if no run
+    of words gains more than half the penalty by leaving the best single language.
     """
     if not len(scores):
         return np.zeros(0, np.int64)
     main = int(scores.sum(0).argmax())
     gain = np.concatenate((np.zeros((1, scores.shape[1])), np.cumsum(scores - scores[:, main:main + 1], axis=0, dtype=np.float64)))
-    if (gain - np.minimum.accumulate(gain, axis=0)).max() <= penalty:
+    if (gain - np.minimum.accumulate(gain, axis=0)).max() <= penalty / 2:
         return np.full(len(scores), main)
     state, back = scores[0].tolist(), []
     for row in scores[1:].tolist():
@@ -197,7 +200,7 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
 def keep_identified(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
     """Rows of ``docs``, all columns, whose text has a language; texts without letters go.
 
-    A model that knows no language rejects nothing else.
+    A null ``lang`` becomes the language found.  A model that knows no language rejects nothing else.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = list(docs.columns)
@@ -205,9 +208,13 @@ def keep_identified(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            known = [label(t, shared.value, penalty)[0] != UNKNOWN if shared.value.languages else bool(_LETTER.search(t or ""))
-                     for t in part.column("text").to_pylist()]
-            yield part.filter(pa.array(known, pa.bool_()))
+            texts = part.column("text").to_pylist()
+            found = [label(t, shared.value, penalty)[0] for t in texts]
+            known = found if shared.value.languages else [t if _LETTER.search(t or "") else UNKNOWN for t in texts]
+            if "lang" in names and shared.value.languages:
+                at = names.index("lang")
+                part = part.set_column(at, "lang", pc.coalesce(part.column(at), pa.array(found, part.column(at).type)))
+            yield part.filter(pa.array([k != UNKNOWN for k in known], pa.bool_()))
 
     return fields.mapInArrow(keep, docs.schema)
 

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferry.functions.jsontext import let
 from ferry.llm.batches import text_slices
 from ferry.session import materialize
 
@@ -184,8 +185,9 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
         F.col("doc_id").alias("__id"), F.col("tag").alias("__tag"), F.col("cut").alias("__cut"),
         F.col("sources").alias("__from"))
     out = docs.join(cuts, (F.col("doc_id") == F.col("__id")) & (F.xxhash64("text") == F.col("__tag")), "left")
-    kept = F.array_join(
-        F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains(F.col("__cut"), i)), "\n")
+    before, after = F.concat(F.array(F.lit(-1)), F.col("__cut")), lambda lines: F.concat(F.col("__cut"), F.array(F.size(lines)))
+    kept = let(F.split("text", "\n", -1), lambda lines: F.array_join(F.flatten(F.zip_with(
+        before, after(lines), lambda a, b: F.slice(lines, a + 2, b - a - 1))), "\n"))  # what stands between cut lines
     return out.select(
         *[F.when(F.col("__cut").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(f"`{c}`")
           for c in docs.columns if c not in ("removed_lines", "removed_from")],

@@ -46,11 +46,11 @@ class WordTokenizer:
 
     def __init__(self, spec: str) -> None:
         self.whole = Tokenizer.from_str(spec)
-        self.whole.encode_special_tokens = True
         self.words: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
         self.pattern = None
         rules = json.loads(spec)
+        self.special = [t["content"] for t in rules.get("added_tokens", [])]
         steps = [s.get("type") for s in (rules.get("normalizer") or {}).get("normalizers", [])]
         cuts = (rules.get("pre_tokenizer") or {}).get("pretokenizers", [{}])
         end = rules["model"].get("end_of_word_suffix")
@@ -85,7 +85,7 @@ class WordTokenizer:
         out: list[bytes | None] = [None] * len(texts)
         plain = {}
         for n, text in enumerate(texts):
-            if self.pattern is None or _BEYOND_LATIN.search(text):
+            if self.pattern is None or _BEYOND_LATIN.search(text) or any(s in text for s in self.special):
                 out[n] = np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
             else:
                 plain[n] = (text if text.isascii() else unicodedata.normalize("NFC", text)).lower().split()
@@ -227,6 +227,43 @@ def plan_fillings(counts: dict[int, int], capacity: int, more_steps: int = 5_000
         else:
             best, best_size = list(plan), sum(n for _, n in plan)
             options.append([])
+    return best if best_size == bound else repack(best, capacity)
+
+
+def repack(plan: list[tuple[tuple[int, ...], int]], capacity: int, most: int = 12) -> list[tuple[tuple[int, ...], int]]:
+    """Replace the fillings that waste most, up to ``most`` pieces in all, by the fewest that hold them."""
+    loose: list[int] = []
+    rest = []
+    for filling, times in sorted(plan, key=lambda p: sum(p[0])):
+        own = min(times, (most - len(loose)) // len(filling))
+        loose += filling * own
+        rest += [(filling, times - own)] * (times > own)
+    before = sum(n for _, n in plan) - sum(n for _, n in rest)
+    bins = fewest_bins(sorted(loose, reverse=True), capacity, before)
+    return [*rest, *((tuple(b), 1) for b in bins)] if bins else plan
+
+
+def fewest_bins(lengths: list[int], capacity: int, most: int) -> list[list[int]] | None:
+    """The fewest bins for a few lengths, found by trying every placement; none if that takes ``most`` or more."""
+    best, size = None, most
+    bins: list[list[int]] = []
+
+    def place(k: int, left: int) -> None:
+        nonlocal best, size
+        if len(bins) + max(0, -(-(left - sum(capacity - sum(b) for b in bins)) // capacity)) >= size:
+            return
+        if k == len(lengths):
+            best, size = [list(b) for b in bins], len(bins)
+            return
+        for own in {sum(b): b for b in bins if sum(b) + lengths[k] <= capacity}.values():
+            own.append(lengths[k])
+            place(k + 1, left - lengths[k])
+            own.pop()
+        bins.append([lengths[k]])
+        place(k + 1, left - lengths[k])
+        bins.pop()
+
+    place(0, sum(lengths))
     return best
 
 

@@ -10,10 +10,12 @@ strong it must be.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ferry.functions.jsontext import let
 from ferry.session import materialize
 
 #: Kind, pattern, the group whose length counts, and the least length.  Runs of access and hex
@@ -32,6 +34,8 @@ FALSE_DISCOVERIES = 0.01
 #: Standard deviations by which runs or serial correlation may depart from chance.
 TOLERANCE = 3.0
 
+#: Values that a running total adds up at a time.
+BLOCK = 256
 _SPAN = "array<struct<start:long,kind_no:int,end:long,kind:string>>"
 
 
@@ -39,15 +43,35 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda a, x: a + x)
 
 
+def _running(values: Column, join: Callable[[Column], Column]) -> Column:
+    """``join`` (a sum or a maximum) of each value and all before it.
+
+    Whole blocks are joined first, so the work grows with the number of values, not with its square.
+    """
+    def of_blocks(v: Column) -> Column:
+        each = F.transform(F.sequence(F.lit(0), F.floor((F.size(v) - 1) / BLOCK)), lambda b: join(F.slice(v, b * BLOCK + 1, F.lit(BLOCK))))
+        return let(each, lambda e: F.transform(e, lambda _, b: join(F.slice(e, F.lit(1), b))))
+
+    def up_to(v: Column, before: Column) -> Column:
+        return F.transform(v, lambda _, i: join(F.array(
+            F.get(before, F.floor(i / BLOCK).cast("int")), join(F.slice(v, i - i % BLOCK + 1, i % BLOCK + 1)))))
+
+    return F.when(F.size(values) > 0, let(values, lambda v: let(of_blocks(v), lambda before: up_to(v, before)))).otherwise(values)
+
+
+def _greatest(values: Column) -> Column:
+    return F.coalesce(F.array_max(values), F.lit(-1).cast("long"))
+
+
 def _places(text: Column, pattern: str) -> tuple[Column, Column]:
     """Matched strings and their starts in code points.
 
     Starts follow from the lengths of the matches and of the stretches between them.
     """
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern, -1), lambda x: F.length(x).cast("long"))
-    sizes = F.transform(hits, lambda x: F.length(x).cast("long"))
-    return hits, F.transform(hits, lambda _, i: _total(F.slice(gaps, 1, i + 1)) + _total(F.slice(sizes, 1, i)))
+    steps = F.zip_with(F.split(text, pattern, -1), hits, lambda gap, hit: (F.length(gap) + F.coalesce(F.length(hit), F.lit(0))).cast("long"))
+    ends = F.slice(_running(steps, _total), F.lit(1), F.size(hits))
+    return hits, F.zip_with(ends, hits, lambda end, hit: end - F.length(hit))
 
 
 def _of_kind(text: Column, no: int) -> Column:
@@ -91,14 +115,18 @@ def _evidence(s: Column) -> Column:
     few_runs = (1 + (n - 1) * (1 - share) - runs) / F.sqrt(F.greatest(n * share * (1 - share), F.lit(1.0)))
     codes = F.transform(chars, lambda c: F.ascii(c).cast("double"))
     mean = F.aggregate(codes, F.lit(0.0), lambda a, x: a + x) / n
-    off = F.transform(codes, lambda x: x - mean)
-    spread = F.aggregate(off, F.lit(0.0), lambda a, x: a + x * x)
-    lag = F.aggregate(F.zip_with(F.slice(off, F.lit(2), F.length(s) - 1), F.slice(off, F.lit(1), F.length(s) - 1), lambda a, b: a * b),
-                      F.lit(0.0), lambda a, x: a + x)
-    serial = F.abs(lag) / F.greatest(spread, F.lit(1.0)) * F.sqrt(n)
+    off = let(mean, lambda m: F.transform(codes, lambda x: x - m))
+    serial = let(off, lambda o: _correlation(o, n))
     return F.when((few_runs <= TOLERANCE) & (serial <= TOLERANCE), _upper_tail(evenness))
 
 
+def _correlation(off: Column, n: Column) -> Column:
+    """Serial correlation of deviations from their mean, in standard deviations."""
+    spread = F.aggregate(off, F.lit(0.0), lambda a, x: a + x * x)
+    pairs = F.zip_with(F.slice(off, F.lit(2), F.size(off) - 1), F.slice(off, F.lit(1), F.size(off) - 1), lambda a, b: a * b)
+    return F.abs(F.aggregate(pairs, F.lit(0.0), lambda a, x: a + x)) / F.greatest(spread, F.lit(1.0)) * F.sqrt(n)
+
+
 def _mixed(s: Column) -> Column:
     return s.rlike("[0-9]") & s.rlike("[A-Za-z]") | s.rlike("[a-z]") & s.rlike("[A-Z].*[A-Z]")
 
@@ -146,11 +174,27 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     found = materialize(docs.select("doc_id", text.alias("text")).select(
         "doc_id", pattern_spans(F.col("text")).alias("base_spans"), encoded_strings(F.col("text")).alias("encoded")))
     least = _thresholds(found)
-    random = F.filter("encoded", lambda e: (e["evidence"] >= least[e["size"]]) & ~F.exists(
-        "base_spans", lambda b: (b["start"] < e["end"]) & (e["start"] < b["end"])))
-    random = F.transform(random, lambda e: F.struct(
+    random = F.transform(F.filter("encoded", lambda e: e["evidence"] >= least[e["size"]]), lambda e: F.struct(
         e["start"].alias("start"), F.lit(len(PATTERNS)).alias("kind_no"), e["end"].alias("end"), F.lit("random").alias("kind")))
-    return found.select("doc_id", "base_spans", random.cast(_SPAN).alias("random_spans"))
+    return found.select("doc_id", "base_spans", _apart(random.cast(_SPAN), F.col("base_spans")).alias("random_spans"))
+
+
+def _apart(spans: Column, base: Column) -> Column:
+    """The random ``spans`` that overlap no ``base`` span."""
+    def free(every: Column) -> Column:
+        def is_base(s: Column) -> Column:
+            return s["kind_no"] < len(PATTERNS)
+
+        ends = _running(F.transform(every, lambda s: F.when(is_base(s), s["end"]).otherwise(-1).cast("long")), _greatest)
+        # From the right: the nearest base span that begins at or after this one.
+        starts = F.reverse(_running(F.reverse(F.transform(
+            every, lambda s: F.when(is_base(s), -s["start"]).otherwise(-(1 << 62)).cast("long"))), F.array_max))
+        placed = F.arrays_zip(every.alias("span"), ends.alias("before"), starts.alias("after"))
+        kept = F.filter(placed, lambda p: ~is_base(p["span"]) & (p["before"] <= p["span"]["start"]) & (-p["after"] >= p["span"]["end"]))
+        return F.transform(kept, lambda p: p["span"])
+
+    together = let(F.array_sort(F.concat(spans, base)), free)
+    return F.when((F.size(spans) > 0) & (F.size(base) > 0), together).otherwise(spans).cast(_SPAN)
 
 
 def span_text(spans: Column) -> Column:

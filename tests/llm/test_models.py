@@ -59,6 +59,21 @@ def test_mixed_text_has_a_span_per_language(spark, train):
     assert lang in SENTENCES
 
 
+def test_paths_are_as_good_as_plain_search():
+    rng = np.random.default_rng(7)
+    cases = [np.array([[0, -2, -9]] * 5 + [[-9, -2, 0]] * 5, float)]
+    cases += [rng.normal(0, 6, (rng.integers(1, 12), 3)) for _ in range(1500)]
+
+    def value(scores, path):
+        return scores[np.arange(len(path)), path].sum() - 12 * np.count_nonzero(np.diff(path))
+
+    for scores in cases:
+        best = scores[0]
+        for row in scores[1:]:
+            best = np.maximum(best, best.max() - 12) + row
+        assert np.isclose(value(scores, language_id.best_path(scores, 12)), best.max())
+
+
 def test_only_texts_without_letters_are_rejected(train, test_rows):
     kept = language_id.keep_identified(test_rows, language_id.fit(train))
     assert kept.schema == test_rows.schema
