@@ -11,11 +11,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ferry.llm import language_id, line_dedup, mixing, packing, queries, simhash
-from ferry.session import checkpoint_dir
+from ferry.session import checkpoint_dir, remove_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a language; those without any letters go."""
+    """Documents whose text has a language, which is filled in where it was missing; those without any letters go."""
     return language_id.keep_identified(docs, language_id.fit(docs))
 
 
@@ -53,11 +53,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is written to the shared folder and read again."""
+    """Apply all stages to ``documents``; each result is written to the shared folder and read again.
+
+    A stage's result goes as soon as the next one is written; the last one stays.
+    """
     folder = f"{checkpoint_dir(spark) or spark.conf.get('spark.sql.warehouse.dir')}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
+        if number:
+            remove_folder(spark, f"{folder}/{number - 1}")
         docs = spark.read.parquet(path)
     return docs
