@@ -18,15 +18,21 @@ text must be byte-stable across engines.  The rules are those of a compact
   objects whose keys are the text of the key (map keys that collide as text,
   or NULL / non-finite keys, fail the job).
 
-Everything stays inside the JVM: no Python UDF.
+* times of day ``"HH:MM:SS[.ffffff]"``; variants as :mod:`ferry.functions.variants` writes them.
+
+Everything but variants stays inside the JVM.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ferry.functions.variants import has_variant, variants_as_text
+
 # JSON short escapes for control characters, in the order they are applied.
 _SHORT_ESCAPES = [("\b", "\\b"), ("\f", "\\f"), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")]
 _NEEDS_ESCAPE = r'[\x00-\x1f"\\]'
@@ -320,6 +326,12 @@ def clock_text(c: Column) -> Column:
     return F.substring(iso_timestamp(c, zoned=False), 12, 15)
 
 
+def time_text(c: Column) -> Column:
+    """ISO-8601 text of a time of day: ``HH:MM:SS``, ``.ffffff`` only when non-zero."""
+    text = c.cast("string")
+    return F.when(text.contains("."), F.rpad(text, 15, "0")).otherwise(text)
+
+
 def decimal_text(c: Column, scale: int = 38) -> Column:
     """Plain digits of a decimal, never an exponent, whatever ``spark.sql.ansi.enabled`` is."""
     text = c.cast("string")
@@ -339,12 +351,13 @@ _INTERVALS = (T.DayTimeIntervalType, T.YearMonthIntervalType, T.CalendarInterval
 _KEY_LEAVES = (
     T.StringType, T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType,
     T.FloatType, T.DoubleType, T.DecimalType, T.DateType, T.TimestampType,
-    T.TimestampNTZType, T.BinaryType,
+    T.TimestampNTZType, T.TimeType, T.BinaryType,
 )
 
 
 def is_nested(dt: T.DataType) -> bool:
-    return isinstance(dt, (T.StructType, T.ArrayType, T.MapType))
+    """Whether the warehouse stores values of the type as JSON text."""
+    return isinstance(dt, (T.StructType, T.ArrayType, T.MapType, T.VariantType))
 
 
 def check_json_encodable(dt: T.DataType, path: str) -> None:
@@ -365,7 +378,7 @@ def check_json_encodable(dt: T.DataType, path: str) -> None:
         if not isinstance(dt.keyType, _KEY_LEAVES):
             raise JsonEncodingError(f"{path}<key>: map key of type {dt.keyType.simpleString()} has no text form")
         check_json_encodable(dt.valueType, f"{path}<item>")
-    elif isinstance(dt, (T.NullType, T.VariantType)):
+    elif isinstance(dt, T.NullType):
         raise JsonEncodingError(f"{path}: type {dt.simpleString()} has no JSON encoding rule")
 
 
@@ -394,6 +407,8 @@ def map_key_text(k: Column, dt: T.DataType) -> Column:
         return iso_timestamp(k, zoned=True)
     if isinstance(dt, T.TimestampNTZType):
         return iso_timestamp(k, zoned=False)
+    if isinstance(dt, T.TimeType):
+        return time_text(k)
     if isinstance(dt, T.BinaryType):
         return base64_text(k)
     if isinstance(dt, T.DecimalType):
@@ -428,8 +443,12 @@ def _json_non_null(c: Column, dt: T.DataType, sort_map_keys: bool, path: str) ->
         return json_string(iso_timestamp(c, zoned=True))
     if isinstance(dt, T.TimestampNTZType):
         return json_string(iso_timestamp(c, zoned=False))
+    if isinstance(dt, T.TimeType):
+        return json_string(time_text(c))
     if isinstance(dt, T.BinaryType):
         return json_string(base64_text(c))
+    if isinstance(dt, T.VariantType):
+        return c  # JSON text already, see readable()
     if isinstance(dt, T.StructType):
         parts = []
         for i, f in enumerate(dt.fields):
@@ -470,23 +489,34 @@ def _json_map(c: Column, dt: T.MapType, sort_map_keys: bool, path: str) -> Colum
     )
     if sort_map_keys:
         entries = F.array_sort(entries)
+    return F.when(c.isNotNull(), let(entries, lambda own: _json_entries(own, path)))
+
+
+def _json_entries(entries: Column, path: str) -> Column:
+    """JSON object of entries ``k, v`` that are text already; equal keys fail the job."""
     texts = F.transform(entries, lambda e: F.concat(json_string(e["k"]), _lit(":"), e["v"]))
-    body = F.concat(_lit("{"), F.array_join(texts, ","), _lit("}"))
-    keys = F.transform(entries, lambda e: e["k"])
-    collide = F.size(F.array_distinct(keys)) != F.size(keys)
-    repeated = F.filter(keys, lambda k, i: F.array_position(keys, k) <= i)[0]
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(
-        collide, F.raise_error(F.concat(_lit(f"{path}: several map keys have the text "), json_string(repeated))).cast("string")
-    ).otherwise(body)
+
+    def checked(keys: Column) -> Column:
+        repeated = F.filter(keys, lambda k, i: F.array_position(keys, k) <= i)[0]
+        return F.when(F.size(F.array_distinct(keys)) != F.size(keys), F.raise_error(
+            F.concat(_lit(f"{path}: several map keys have the text "), json_string(repeated))).cast("string")
+        ).otherwise(F.concat(_lit("{"), F.array_join(texts, ","), _lit("}")))
+
+    return let(F.transform(entries, lambda e: e["k"]), checked)
+
+
+def readable(c: Column, dt: T.DataType, fn: Callable[[Column], Column]) -> Column:
+    """``fn`` of the value, with its variants, if any, replaced by their JSON text."""
+    return let(variants_as_text(c, dt), fn) if has_variant(dt) else fn(c)
 
 
 def to_json_text(c: Column, dt: T.DataType, path: str = "value", sort_map_keys: bool = False) -> Column:
     """Top-level JSON text of a column: SQL NULL stays NULL, anything else is text."""
     check_json_encodable(dt, path)
-    return F.when(c.isNotNull(), _json_non_null(c, dt, sort_map_keys, path))
+    return F.when(c.isNotNull(), readable(c, dt, lambda v: _json_non_null(v, dt, sort_map_keys, path)))
 
 
 def json_array_of(cols: list[tuple[Column, T.DataType]], sort_map_keys: bool = True) -> Column:
     """Compact JSON array of several values (nested values embedded as JSON)."""
-    parts = [json_value(c, dt, sort_map_keys) for c, dt in cols]
+    parts = [readable(c, dt, lambda v, dt=dt: json_value(v, dt, sort_map_keys)) for c, dt in cols]
     return F.concat(_lit("["), F.concat_ws(",", *parts), _lit("]"))

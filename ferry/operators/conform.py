@@ -154,8 +154,8 @@ def conform_target(
     Integers become ``bigint``; ``unsigned`` columns (unsigned 64-bit integers,
     which Parquet hands over as ``decimal(20,0)``) become ``bigint`` too, with
     values of 2^63 or more left NULL here and reported by :func:`split_loadable`;
-    floats become ``double`` holding the exact value; struct, list and map columns
-    become JSON text; decimals must fit a warehouse tier; text, binary, dates and
+    floats become ``double`` holding the exact value; struct, list, map and variant columns
+    become JSON text; times of day become ISO-8601 text; decimals must fit a warehouse tier; text, binary, dates and
     both timestamp kinds keep their type.  Interval and ``durations`` columns go
     through :func:`conform_intervals`.  Columns in ``keep`` pass unchanged.
     """
@@ -183,6 +183,8 @@ def conform_target(
             out = c.cast("string")
         elif isinstance(dt, (T.BinaryType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)):
             out = c
+        elif isinstance(dt, T.TimeType):
+            out = J.time_text(c)
         else:
             raise UnloadableType(f"{f.name}: no write rule for {dt.simpleString()}")
         cols.append(out.alias(f.name, metadata=f.metadata))

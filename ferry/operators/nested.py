@@ -54,13 +54,17 @@ def _safe_leaf(c: Column, dt: T.DataType, path: str) -> tuple[Column, T.DataType
         finite = ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
         return F.when(finite, d), T.DoubleType()
     if isinstance(dt, T.DecimalType):
-        return c.cast("string"), T.StringType()
+        return J.decimal_text(c, dt.scale), T.StringType()
     if isinstance(dt, T.TimestampType):
         return J.iso_timestamp(c, zoned=True), T.StringType()
     if isinstance(dt, T.TimestampNTZType):
         return J.iso_timestamp(c, zoned=False), T.StringType()
     if isinstance(dt, T.DateType):
         return J.iso_date(c), T.StringType()
+    if isinstance(dt, T.TimeType):
+        return J.time_text(c), T.StringType()
+    if isinstance(dt, T.VariantType):
+        return c, T.StringType()  # JSON text already
     if isinstance(dt, T.BinaryType):
         return J.base64_text(c), T.StringType()
     if isinstance(dt, T.StructType):
@@ -85,7 +89,7 @@ def normalize_column(df: DataFrame, name: str) -> Column:
     """A nested column with JSON-safe leaves, same nesting and field names."""
     field = df.schema[name]
     J.check_json_encodable(field.dataType, name)
-    value, _ = _safe_leaf(F.col(name), field.dataType, name)
+    value = J.readable(F.col(name), field.dataType, lambda v: _safe_leaf(v, field.dataType, name)[0])
     return value.alias(name, metadata=field.metadata)
 
 
@@ -93,21 +97,35 @@ def normalize_nested(df: DataFrame) -> DataFrame:
     """Rewrite the leaves of every nested column to JSON-safe values.
 
     Non-finite doubles become NULL, decimals their text with every scale digit,
-    timestamps and dates ISO-8601 text, binary base64; map keys become text.
+    timestamps, dates and times ISO-8601 text, binary base64, variants JSON text; map keys become text.
     Top-level scalar columns are untouched.
     """
     nested = set(nested_columns(df.schema))
     return df.select(*[normalize_column(df, f.name) if f.name in nested else F.col(f.name) for f in df.schema.fields])
 
 
+def _has_map(dt: T.DataType) -> bool:
+    if isinstance(dt, T.StructType):
+        return any(_has_map(f.dataType) for f in dt.fields)
+    return isinstance(dt, T.MapType) or isinstance(dt, T.ArrayType) and _has_map(dt.elementType)
+
+
+def _text_keys(c: Column, dt: T.DataType) -> Column:
+    if not _has_map(dt):
+        return c
+    if isinstance(dt, T.StructType):
+        return F.when(c.isNotNull(), F.struct(*[_text_keys(c.getField(f.name), f.dataType).alias(f.name) for f in dt.fields]))
+    if isinstance(dt, T.ArrayType):
+        return F.transform(c, lambda x: _text_keys(x, dt.elementType))
+    keyed = F.transform_keys(c, lambda k, v: J.map_key_text(k, dt.keyType))
+    return F.transform_values(keyed, lambda k, v: _text_keys(v, dt.valueType))
+
+
 def stringify_map_keys(df: DataFrame) -> DataFrame:
-    """Give every top-level map column text keys; keys that collide as text fail the job."""
+    """Give maps text keys, at any depth; keys that collide as text fail the job."""
     cols = []
     for f in df.schema.fields:
-        if isinstance(f.dataType, T.MapType):
+        if _has_map(f.dataType):
             J.check_json_encodable(f.dataType, f.name)
-            kt = f.dataType.keyType
-            cols.append(F.transform_keys(f.name, lambda k, v, kt=kt: J.map_key_text(k, kt)).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
+        cols.append(_text_keys(F.col(f.name), f.dataType).alias(f.name, metadata=f.metadata))
     return df.select(*cols)

@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferry.functions import jsontext as J
 from ferry.functions import typemap
 from ferry.operators import conform, replay
-from ferry.operators.nested import jsonify_nested, normalize_nested
+from ferry.operators.nested import jsonify_nested, normalize_nested, stringify_map_keys
 from ferry.operators.sinks import Warehouse
 from ferry.plans import migration, runs, sync
 from ferry.session import broadcast_if_small, materialize, spread
@@ -304,6 +304,25 @@ def daily_counts_map_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.select(*DELIVERY_KEY, J.to_json_text(F.col("counts"), mt, "counts").alias("counts_json"))
 
 
+def _map_in_order(key: str, value: str) -> Column:
+    """Aggregate a group's values into a map whose entries ascend by key."""
+    by_key = F.array_sort(F.collect_list(F.struct(key, value)), lambda a, b: F.when(a[key] < b[key], -1).otherwise(1))
+    return F.map_from_entries(by_key)
+
+
+def customer_calendar_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's number of orders by year, day and urgency as one JSON document, ``{}`` without orders."""
+    orders = _t(spark, data_dir, "orders").where("o_orderdate IS NOT NULL").groupBy(
+        F.col("o_custkey").alias("c_custkey"), F.to_date("o_orderdate").alias("day"),
+        F.coalesce(F.col("o_orderpriority") == "1-URGENT", F.lit(False)).alias("urgent")).agg(F.count(F.lit(1)).alias("n"))
+    days = orders.groupBy("c_custkey", "day").agg(_map_in_order("urgent", "n").alias("per_day"))
+    years = days.groupBy("c_custkey", F.year("day").alias("year")).agg(_map_in_order("day", "per_day").alias("days"))
+    calendars = jsonify_nested(stringify_map_keys(
+        years.groupBy("c_custkey").agg(_map_in_order("year", "days").alias("calendar"))))
+    return _t(spark, data_dir, "customer").select("c_custkey").join(calendars, "c_custkey", "left").select(
+        "c_custkey", F.coalesce("calendar", F.lit("{}")).alias("calendar_json"))
+
+
 def conversations_nested_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation's turns as one JSON array, ascending by turn.
 
