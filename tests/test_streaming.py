@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ferry.operators import replay
 from ferry.plans import sync
-from ferry.sources.tables import DELIVERIES_SCHEMA, STORED_SCHEMA
-from ferry.streaming.stream_sync import VersionedTable, sync_stream, upsert_stream
+from ferry.sources.tables import DELIVERIES_SCHEMA, DELIVERY_KEY, STORED_SCHEMA
+from ferry.streaming.stream_sync import VersionedTable, sync_parts_stream, sync_stream, upsert_stream
 
 from test_sync import _frames, _got
 
@@ -62,3 +62,24 @@ def test_upsert_stream_restart_applies_each_batch_once(spark):
         upsert_stream(stream, table, ["event_id"], ck).awaitTermination()
     got = sorted(tuple(r) for r in table.current().collect())
     assert got == sorted(rows)
+
+
+def test_deliveries_in_parts_load_once_complete(spark):
+    """Halves arrive over two runs; deliveries with attempt 2 never get their second half."""
+    targets, deliveries, target_rows = _frames(spark)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox = os.path.join(root, "inbox")
+    size = deliveries.groupBy(*DELIVERY_KEY).agg(F.count("*").alias("delivery_rows"), F.min("row_num").alias("first"))
+    rows = deliveries.join(size, DELIVERY_KEY)
+    half = F.col("row_num") == F.col("first")
+    schema = deliveries.select(*deliveries.columns).schema.add("delivery_rows", "long")
+    for name, part in (("a", half), ("b", ~half & (F.col("attempt") != 2))):
+        rows.where(part).select(*schema.names).coalesce(1).write.parquet(os.path.join(inbox, name))
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox)
+        query, wh = sync_parts_stream(stream, targets, target_rows, os.path.join(root, "wh"), os.path.join(root, "_checkpoint"))
+        query.awaitTermination()
+    arrived = rows.where(half | (F.col("attempt") != 2)).groupBy(*DELIVERY_KEY).agg(F.count("*").alias("n"), F.max("delivery_rows").alias("size"))
+    complete = deliveries.join(arrived.where("n = size"), DELIVERY_KEY, "left_semi")
+    assert 0 < complete.count() < deliveries.count()
+    want = sync.sync_all(sync.prepare(complete, targets), targets, target_rows)
+    assert _got(wh.read_targets(STORED_SCHEMA)) == _got(want)
