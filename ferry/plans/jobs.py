@@ -20,7 +20,7 @@ from ferry.functions import typemap
 from ferry.operators import conform, replay
 from ferry.operators.nested import jsonify_nested, normalize_nested, stringify_map_keys
 from ferry.operators.sinks import Warehouse
-from ferry.plans import migration, runs, sync
+from ferry.plans import extract, migration, runs, sync
 from ferry.session import broadcast_if_small, materialize, spread
 from ferry.sources import batches, catalog
 from ferry.sources.tables import (
@@ -215,6 +215,14 @@ def extract_key_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.batch_summary(_t(spark, data_dir, "target_rows"), "record_key", 1_000_000)
 
 
+def extract_in_even_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries written in about fifty batches of neighbouring record keys; rows and keys of each stored batch."""
+    deliveries = _t(spark, data_dir, "deliveries")
+    stored = extract.extract(deliveries, "record_key", max(1, -(-deliveries.count() // 50)), Warehouse.for_run(spark, "even_batches"))
+    return stored.groupBy("batch_no").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("record_key").alias("min_key"), F.max("record_key").alias("max_key"))
+
+
 def orders_key_range_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key-range batches of width 4000 over orders."""
     return batches.batch_summary(_t(spark, data_dir, "orders"), "o_orderkey", 4000)
