@@ -8,7 +8,8 @@ Layout under ``root``:
 * ``turns/``: which run writes now (see :mod:`ferry.operators.turns`);
 * ``load_log/``: one entry per load and state (``staged``, ``committed``), and one per
   target once its first contents are published (``created``);
-* ``quarantine/``: rejected rows with their reasons.
+* ``quarantine/``: rejected rows with their reasons, and ``released/``: those that were loaded since;
+* ``compactions/``: compacted targets that wait to be published (see :mod:`ferry.operators.compact`).
 
 Publishing overwrites exactly the partitions of the targets in the stage
 (dynamic partition overwrite), so a table is never read and overwritten by the
@@ -23,7 +24,8 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +49,15 @@ LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
 ])
 STAGE_LOG_SCHEMA = "name string, path string"
+COMPACTION_SCHEMA = "path string, state string"
 DELIVERED_SCHEMA = ("target_id long, run_id string, stream_id string, batch_seq long, attempt int, rows long, "
                     "content_sum decimal(38,0), delivered_at timestamp")
 
+#: What identifies a quarantined row; copies of it from redeliveries have the same.
+QUARANTINED_ROW = ["target_id", "load_id", "delivery_id", "row_num"]
+#: Column of a compaction's stage with the number of the file that a row goes to.
+FILE_NUMBER = "_file_number"
+
 #: Partition column of tables that are cut into key ranges, and the table properties that say how.
 RANGE_COLUMN = "key_range"
 RANGE_KEY_PROPERTY = "ferry.range_key"
@@ -86,6 +94,8 @@ class Warehouse:
         self.stage_root = os.path.join(root, "stage")
         self.stage_log_path = os.path.join(root, "stage_log")
         self.delivered_path = os.path.join(root, "delivered")
+        self.released_path = os.path.join(root, "released")
+        self.compactions_path = os.path.join(root, "compactions")
         self.own_stages: set[str] = set()
 
     @classmethod
@@ -93,9 +103,31 @@ class Warehouse:
         """A fresh warehouse folder for one run, under the session's shared folder."""
         return cls(spark, os.path.join(shared_root(spark), "ferry", f"{name}-{uuid.uuid4().hex}"))
 
-    def turn(self, lease: float = turns.LEASE) -> AbstractContextManager[int]:
-        """The right to write to this warehouse, which one run at a time has."""
-        return turns.turn(self.spark, os.path.join(self.root, "turns"), lease)
+    @contextmanager
+    def turn(self, lease: float = turns.LEASE) -> Iterator[int]:
+        """The right to write to this warehouse, which one run at a time has.
+
+        A compaction that broke off is finished first, so nobody reads or changes half-replaced tables.
+        """
+        with turns.turn(self.spark, os.path.join(self.root, "turns"), lease) as number:
+            self.publish_compaction()
+            yield number
+
+    def log_compaction(self, path: str, state: str) -> None:
+        self.spark.createDataFrame([(path, state)], COMPACTION_SCHEMA).write.mode("append").parquet(self.compactions_path)
+
+    def publish_compaction(self) -> None:
+        """Replace the targets of a staged compaction by its rows, each file number as one file."""
+        if not path_exists(self.spark, self.compactions_path):
+            return
+        log = self.spark.read.schema(COMPACTION_SCHEMA).parquet(self.compactions_path)
+        for r in log.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n = 1").collect():  # staged, not published
+            staged = self.spark.read.parquet(r.path)
+            files = staged.agg(F.max(FILE_NUMBER)).first()[0] + 1
+            (staged.repartitionById(files, F.col(FILE_NUMBER)).drop(FILE_NUMBER).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("target_id").parquet(self.tables))
+            self.log_compaction(r.path, "published")
+            self.drop_stage(r.path)
 
     def has_tables(self) -> bool:
         """Whether target tables were published here before."""
@@ -105,11 +137,20 @@ class Warehouse:
         """Add rejected rows that are not there yet, so that a retry repeats none."""
         if path_exists(self.spark, self.quarantine_path):
             keys = ["target_id", "delivery_id", "attempt", "row_num"]
-            rejects = rejects.join(self.read_quarantine().select(*keys).distinct(), keys, "left_anti")
+            known = self.spark.read.parquet(self.quarantine_path).select(*keys).distinct()
+            rejects = rejects.join(known, keys, "left_anti")
         rejects.write.mode("append").parquet(self.quarantine_path)
 
     def read_quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path)
+        """Rejected rows that have not been released."""
+        rejects = self.spark.read.parquet(self.quarantine_path)
+        if not path_exists(self.spark, self.released_path):
+            return rejects
+        return rejects.join(self.spark.read.parquet(self.released_path).distinct(), QUARANTINED_ROW, "left_anti")
+
+    def release(self, rows: DataFrame) -> None:
+        """Take rows out of quarantine, with their copies from redeliveries, past and future."""
+        rows.select(*QUARANTINED_ROW).distinct().write.mode("append").parquet(self.released_path)
 
     def log(self, entries: DataFrame, state: str) -> None:
         """Append load-log entries (one per load) in ``state``; columns that ``entries`` lacks are NULL."""

@@ -11,16 +11,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferry.functions import jsontext as J
 from ferry.functions import typemap
-from ferry.operators import conform, replay
-from ferry.operators.nested import jsonify_nested, normalize_nested, stringify_map_keys
+from ferry.operators import compact, conform, replay
+from ferry.operators.nested import jsonify_nested, normalize_nested, restore_nested, stringify_map_keys
 from ferry.operators.sinks import Warehouse
-from ferry.plans import extract, migration, runs, sync
+from ferry.plans import extract, migration, reload, runs, sync
 from ferry.session import broadcast_if_small, materialize, spread
 from ferry.sources import batches, catalog
 from ferry.sources.tables import (
@@ -489,10 +489,9 @@ def store_sync(spark: SparkSession, wh: Warehouse, p: sync.Prepared, stored: Dat
     """
     pending = materialize(runs.loads_of(p, mode).join(wh.committed(), ["target_id", "load_id", "epoch"], "left_anti"))
     settings = p.settings if mode is None else p.settings.where(F.col("write_mode") == mode)
-    rejects = p.rows.where(F.size("reasons") > 0)
+    rejects = runs.rejected_rows(p)
     if mode is not None:
-        rejects = rejects.where(F.col("write_mode") == mode)
-    rejects = rejects.select("target_id", "delivery_id", "attempt", "row_num", "reasons")
+        rejects = rejects.join(broadcast_if_small(settings.select("target_id")), "target_id", "left_semi")
     known = wh.created()
     missing = settings.select("target_id").where(~F.col("target_id").isin(known))
     new = [r.target_id for r in missing.collect()]
@@ -600,16 +599,74 @@ def resume_stopped_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read_targets(STORED_SCHEMA).select(*sync.REPORT_COLUMNS)
 
 
+#: Tasks that write loads at the same time; with more loads, some share a file.
+LOADS_AT_ONCE = 10_000
+
+
+def _with_own_files(spark: SparkSession, name: str, target_rows: DataFrame, p: sync.Prepared) -> Warehouse:
+    """A warehouse in which each load of the append targets has left a file of its own, as after many small appends."""
+    wh = runs.warehouse_with(spark, name, target_rows)
+    loads = materialize(runs.loads_of(p, "append"))
+    number = F.row_number().over(Window.orderBy("target_id", "load_id")) % LOADS_AT_ONCE
+    numbered = materialize(loads.select("target_id", "load_id", number.alias("_load")))
+    rows = sync.applied_rows(p, "append", []).select(*STORED_SCHEMA.fieldNames()).join(
+        broadcast_if_small(numbered), ["target_id", "load_id"])
+    wh.log(loads, "staged")
+    tasks = min(LOADS_AT_ONCE, numbered.count() + 1)
+    (rows.repartitionById(tasks, F.col("_load")).drop("_load").write.mode("append").partitionBy("target_id").parquet(wh.tables))
+    wh.log(loads, "committed")
+    wh.add_delivered(p.index.select(*replay.FACTS))
+    return wh
+
+
+def compact_append_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Small files of the append targets merged; per target its rows, their checksum, and its files before and after."""
+    targets, target_rows, p = _sync_inputs(spark, data_dir, "append")
+    wh = _with_own_files(spark, "compact", target_rows, p)
+    columns = [c for c in sync.REPORT_COLUMNS if c != "target_id"]
+
+    def contents() -> DataFrame:
+        return materialize(replay.content_fingerprint(wh.read_targets(STORED_SCHEMA), ["target_id"], columns))
+
+    def files(name: str) -> DataFrame:
+        return materialize(compact.data_files(wh).groupBy("target_id").agg(F.count(F.lit(1)).alias(name)))
+
+    before, files_before = contents(), files("files_before")
+    compact.compact(wh)
+    after = contents()
+    if not before.exceptAll(after).isEmpty() or not after.exceptAll(before).isEmpty():
+        raise compact.ContentChanged("a compacted target has other rows than before")
+    out = targets.select("target_id")
+    for part in (after, files_before, files("files_after")):
+        out = out.join(part, "target_id", "left")
+    return out.select("target_id", *[F.coalesce(c, F.lit(0)).cast(out.schema[c].dataType).alias(c)
+                                     for c in ("rows", "content_sum", "files_before", "files_after")])
+
+
+def reload_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that the append targets take from quarantine once their amounts are widest and no column is NOT NULL."""
+    targets = _t(spark, data_dir, "targets").where("write_mode = 'append'")
+    own = broadcast_if_small(targets.select("target_id"))
+    wh = runs.warehouse_with(spark, "reload", _t(spark, data_dir, "target_rows").join(own, "target_id", "left_semi"))
+    runs.sync_run(wh, _deliveries(spark, data_dir).join(own, "target_id", "left_semi"), targets)
+    widened = targets.withColumns({"amount_precision": F.lit(38), "amount_scale": F.lit(9), "not_null_cols": F.array().cast("array<string>")})
+    return reload.reload_quarantined(wh, widened).select(*sync.REPORT_COLUMNS)
+
+
+def restore_nested_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries stored with their nested columns as JSON text, and read back with the columns nested again."""
+    wh = Warehouse.for_run(spark, "restore_nested")
+    path = os.path.join(wh.tables, "deliveries")
+    jsonify_nested(_deliveries(spark, data_dir), keep_types=True).write.parquet(path)
+    rows = restore_nested(spark.read.parquet(path))
+    return rows.select("delivery_id", "attempt", "row_num", "tags", F.map_entries("attrs").alias("attrs"), "geo", "lines", "props", "note")
+
+
 def compaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads, data files and rows of each append target, each load having added its own files."""
     targets, target_rows, p = _sync_inputs(spark, data_dir, "append")
-    wh = Warehouse.for_run(spark, "compaction")
-    for rows in (target_rows, sync.applied_rows(p, "append", [])):
-        own_files = rows.select(*STORED_SCHEMA.fieldNames()).hint("rebalance", "target_id", "load_id")
-        own_files.write.mode("append").partitionBy("target_id", "load_id").parquet(wh.tables)
-    per_file = wh.read_targets(STORED_SCHEMA).select("target_id", F.col("_metadata.file_path").alias("file")).groupBy(
-        "target_id", "file").agg(F.count(F.lit(1)).alias("rows"))
-    stored = per_file.groupBy("target_id").agg(F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"))
+    wh = _with_own_files(spark, "compaction_report", target_rows, p)
+    stored = compact.data_files(wh).groupBy("target_id").agg(F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"))
     loads = p.applied.groupBy("target_id").agg(F.count(F.lit(1)).alias("loads"))
     return targets.select("target_id").join(loads, "target_id", "left").join(stored, "target_id", "left").select(
         "target_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("loads", "files", "rows")])

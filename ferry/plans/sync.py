@@ -61,7 +61,7 @@ def flag_rows(deliveries: DataFrame, settings: DataFrame) -> DataFrame:
     return rows.withColumn("reasons", conform.reasons(rows, columns=DELIVERED_PAYLOAD))
 
 
-def _json_col(name: str) -> str:
+def json_column(name: str) -> str:
     """Column holding the JSON text of a nested delivered column, once rendered."""
     return f"_json_{name}"
 
@@ -75,9 +75,9 @@ def with_rendered_json(rows: DataFrame) -> DataFrame:
     out = rows
     for f in rows.schema.fields:
         if J.is_nested(f.dataType) and f.name in DELIVERED_PAYLOAD:
-            out = out.withColumn(_json_col(f.name), J.to_json_text(F.col(f.name), f.dataType, f.name))
+            out = out.withColumn(json_column(f.name), J.to_json_text(F.col(f.name), f.dataType, f.name))
             if _has_map(f.dataType):
-                out = out.withColumn(_json_col(f.name) + "_sorted",
+                out = out.withColumn(json_column(f.name) + "_sorted",
                                      J.to_json_text(F.col(f.name), f.dataType, f.name, sort_map_keys=True))
     return out
 
@@ -104,8 +104,8 @@ def stored_form(rows: DataFrame, keep: list[str]) -> DataFrame:
             c = F.col("load_id") if "load_id" in rows.columns else F.lit(None)
         elif f.name in conformed:
             c = conformed[f.name]
-        elif _json_col(f.name) in rows.columns:
-            c = F.col(_json_col(f.name))
+        elif json_column(f.name) in rows.columns:
+            c = F.col(json_column(f.name))
         elif J.is_nested(rows.schema[f.name].dataType):
             c = jsonify_column(rows, f.name)
         else:
@@ -185,10 +185,10 @@ def hashed_rows(deliveries: DataFrame, targets: DataFrame) -> DataFrame:
     content = replay.delivery_content_columns(deliveries)
     rendered = {}
     for c in content:
-        if _json_col(c) + "_sorted" in rows.columns:
-            rendered[c] = _json_col(c) + "_sorted"
-        elif _json_col(c) in rows.columns:
-            rendered[c] = _json_col(c)
+        if json_column(c) + "_sorted" in rows.columns:
+            rendered[c] = json_column(c) + "_sorted"
+        elif json_column(c) in rows.columns:
+            rendered[c] = json_column(c)
     rows = rows.withColumn("_row_hash", replay.text_hash(replay.row_text_with(rows, content, rendered)))
     nested = [c for c in rendered if c in rows.columns] + [c for c in rows.columns if c.endswith("_sorted")]
     return materialize(rows.drop(*nested))
