@@ -19,52 +19,61 @@ from pyspark.sql import DataFrame
 from ferry.llm.batches import text_slices, word_hashes
 from ferry.llm.language_id import learning_sample
 
-#: Short notices by licence, as projects and publishers write them.
-TEMPLATES = {
-    "MIT": [
-        "Released under the MIT License.", "This project is licensed under the MIT License.", "SPDX-License-Identifier: MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    ],
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0",
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3",
-    ],
-    "GPL-2.0": [
-        "Licensed under the GNU General Public License, version 2.", "SPDX-License-Identifier: GPL-2.0",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2",
-    ],
-    "LGPL": [
-        "Licensed under the GNU Lesser General Public License.", "SPDX-License-Identifier: LGPL-2.1",
-        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
-    ],
-    "AGPL-3.0": [
-        "Licensed under the GNU Affero General Public License, version 3.", "SPDX-License-Identifier: AGPL-3.0",
-        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
-    ],
-    "BSD": [
-        "Released under the BSD License.", "Licensed under the 3-clause BSD license.", "SPDX-License-Identifier: BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    ],
-    "MPL-2.0": [
-        "Licensed under the Mozilla Public License, version 2.0.", "SPDX-License-Identifier: MPL-2.0",
-        "subject to the terms of the Mozilla Public License, v. 2.0.",
-    ],
-    "CC-BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ],
-    "CC-BY-NC": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
+#: How notices begin that name a licence.
+GRANTS = ["Licensed under", "Released under", "Distributed under", "Available under", "This work is licensed under",
+          "This project is licensed under", "Dual licensed under"]
+#: Names of each licence in notices and headings.
+NAMES = {
+    "MIT": ["the MIT License"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 license", "the Apache License"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "the GNU General Public License v3.0", "the GNU GPL v3", "the GPL v3", "the GPLv3"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "the GNU General Public License v2.0", "the GNU GPL v2", "the GPL v2", "the GPLv2"],
+    "LGPL": ["the GNU Lesser General Public License", "the GNU LGPL", "the LGPL"],
+    "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the GNU Affero General Public License", "the GNU AGPL", "the AGPL"],
+    "BSD": ["the BSD License", "the 3-clause BSD license", "the BSD 3-Clause License", "the 2-clause BSD license", "the BSD 2-Clause License",
+            "a BSD-style license"],
+    "ISC": ["the ISC License"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License", "the MPL 2.0"],
+    "EPL": ["the Eclipse Public License, version 2.0", "the Eclipse Public License"],
+    "CC-BY": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
+}
+#: Identifiers of each licence after "SPDX-License-Identifier:".
+IDENTIFIERS = {
+    "MIT": ["MIT"], "Apache-2.0": ["Apache-2.0"], "GPL-3.0": ["GPL-3.0"], "GPL-2.0": ["GPL-2.0"], "LGPL": ["LGPL-2.1", "LGPL-3.0"],
+    "AGPL-3.0": ["AGPL-3.0"], "BSD": ["BSD-3-Clause", "BSD-2-Clause"], "ISC": ["ISC"], "MPL-2.0": ["MPL-2.0"], "EPL": ["EPL-2.0"],
+    "CC-BY": ["CC-BY-4.0"], "CC-BY-SA": ["CC-BY-SA-4.0"], "CC-BY-NC": ["CC-BY-NC-4.0"], "CC0": ["CC0-1.0"],
+}
+#: Sentences that stand in licence texts and headers.
+WORDINGS = {
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+    "Apache-2.0": ["you may not use this file except in compliance with the License. You may obtain a copy of the License"],
+    "GPL-3.0": ["under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3"],
+    "GPL-2.0": ["under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2"],
+    "LGPL": ["under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
+    "AGPL-3.0": ["under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC0": ["Dedicated to the public domain under CC0 1.0.", "CC0 1.0 Universal Public Domain Dedication"],
-    "proprietary": ["Copyright. All rights reserved.", "This software is proprietary and confidential."],
+    "proprietary": ["All rights reserved.", "This software is proprietary and confidential."],
 }
+FAMILIES = list(dict.fromkeys([*NAMES, *IDENTIFIERS, *WORDINGS]))
+
+
+def notices_of(family: str) -> list[str]:
+    """Templates of a family's notices: whole wordings, identifiers, and each name after each grant."""
+    return [*WORDINGS.get(family, []), *(f"SPDX-License-Identifier: {i}" for i in IDENTIFIERS.get(family, [])),
+            *(f"{grant} {name}" for name in NAMES.get(family, []) for grant in GRANTS)]
+
+
+def headings_of(family: str) -> list[str]:
+    """Names that are a notice if they stand alone on a line, with and without their article."""
+    names = NAMES.get(family, [])
+    return [*names, *(name.split(" ", 1)[1] for name in names if name.startswith(("the ", "a ")))]
+
+
 #: Sentences that use the words of licences without granting any; made up for training.
 ORDINARY = [
     "He renewed his driving license at the office in version two of the form.", "The public library is free and open to any person.",
@@ -72,11 +81,14 @@ ORDINARY = [
     "She released the work to the public under some pressure.", "All rights and duties of the tenant are listed in the contract.",
     "A copy of the report is free of charge.", "The foundation published the terms of the award.",
     "The Apache helicopter landed at noon.", "MIT is a university in Massachusetts.",
+    "We compared the MIT license with the GPL in a report.", "The driver was licensed under the old rules of the state.",
 ]
 UNKNOWN = "unknown"
 SLOT_BITS = 18
 #: Words in a scored stretch; neighbouring stretches of a long line overlap by half, those of wrapped lines by more.
 STRETCH = 24
+#: Altered copies of a family's notices in training, about, and the fewest of each.
+FAMILY_EXAMPLES, LEAST_EXAMPLES = 160, 10
 #: Documents of the corpus that teach the classifier ordinary text, about.
 TRAINING_DOCS = 2_000
 LEAST_PROBABILITY = 0.5
@@ -90,7 +102,7 @@ class LicenseModel:
     weights: np.ndarray  # [1 << SLOT_BITS, families]
     bias: np.ndarray
     temperature: float
-    templates: list[tuple[str, frozenset[int]]]  # family and word pairs
+    templates: list[tuple[str, frozenset[int], bool]]  # family, word pairs, and whether they must stand alone
 
 
 def _grams(words: np.ndarray) -> list[np.ndarray]:
@@ -111,24 +123,29 @@ def _pairs(words: np.ndarray) -> frozenset[int]:
 
 def _examples(ordinary: list[np.ndarray], rng: np.random.Generator) -> tuple[list[np.ndarray], np.ndarray]:
     """Altered notices of each family amid ordinary words, and ordinary stretches."""
-    families = list(TEMPLATES)
     filler = np.concatenate([*ordinary, *(word_hashes(s) for s in ORDINARY)])
-    docs, y = [], []
-    for k, family in enumerate(families):
-        for notice in TEMPLATES[family]:
+    docs, y, known = [], [], []
+    for k, family in enumerate(FAMILIES):
+        notices = notices_of(family)
+        for notice in notices:
             words = word_hashes(notice)
-            for n in range(40):
+            known.append(_pairs(words))
+            for n in range(max(LEAST_EXAMPLES, FAMILY_EXAMPLES // len(notices))):
                 kept = words[rng.random(len(words)) > 0.08 * (n > 4)]
                 edge = [rng.choice(filler, rng.integers(0, 9)) for _ in range(2)] if n % 2 else [filler[:0]] * 2
                 docs.append(np.concatenate((edge[0], kept, edge[1])).astype(np.uint32))
                 y.append(k)
-    known = [p for family in TEMPLATES for p in map(_pairs, map(word_hashes, TEMPLATES[family]))]
+        headings = [word_hashes(h) for h in headings_of(family) for _ in range(LEAST_EXAMPLES)]
+        docs += headings
+        y += [k] * len(headings)
+    telling = frozenset().union(*known)
     for words in [*ordinary, *[word_hashes(s) for s in ORDINARY for _ in range(10)]]:
         for at in range(0, max(1, len(words) - STRETCH // 2), max(STRETCH, len(words) // 4)):
             part = words[at:at + STRETCH]
-            if len(part) and not any(len(p & _pairs(part)) >= 0.5 * len(p) for p in known if p):
+            there = telling.intersection(_pair_codes(part))
+            if len(part) and not (there and any(len(p & there) >= LEAST_SIMILARITY * len(p) for p in known)):
                 docs.append(part)
-                y.append(len(families))
+                y.append(len(FAMILIES))
     return docs, np.array(y)
 
 
@@ -142,7 +159,7 @@ def fit(docs: DataFrame, max_docs: int = TRAINING_DOCS, epochs: int = 6, seed: i
     rng = np.random.default_rng(seed)
     sample = learning_sample(docs.select("doc_id", "text"), max_docs).where("text IS NOT NULL").toArrow().sort_by("doc_id")
     texts, y = _examples([word_hashes(t) for t in sample.column("text").to_pylist()], rng)
-    families = [*TEMPLATES, UNKNOWN]
+    families = [*FAMILIES, UNKNOWN]
     weights, bias = np.zeros((1 << SLOT_BITS, len(families))), np.zeros(len(families))
     squares, bias_squares = np.full_like(weights, 1e-3), np.full_like(bias, 1.0)
     slots = [np.concatenate(_grams(t)) for t in texts]
@@ -159,7 +176,8 @@ def fit(docs: DataFrame, max_docs: int = TRAINING_DOCS, epochs: int = 6, seed: i
             bias -= 0.1 * grad / np.sqrt(bias_squares)
     raw = np.array([weights[slots[n]].sum(0) + bias for n in kept])
     loss = {t: -np.log(_softmax(raw / t)[np.arange(len(kept)), y[kept]] + 1e-12).mean() for t in (0.5, 0.7, 1, 1.5, 2, 3, 5, 8)}
-    templates = [(f, _pairs(word_hashes(t))) for f, notices in TEMPLATES.items() for t in notices]
+    templates = [(f, pairs, alone) for f in FAMILIES for alone, texts in ((False, notices_of(f)), (True, headings_of(f)))
+                 for t in texts if (pairs := _pairs(word_hashes(t)))]
     return LicenseModel(families, weights.astype(np.float32), bias, min(loss, key=loss.get), templates)
 
 
@@ -209,7 +227,8 @@ def notices(text: str | None, model: LicenseModel) -> Iterator[tuple[int, str, f
     claims = []
     for n in np.flatnonzero((best < len(model.families) - 1) & (chance.max(1) >= LEAST_PROBABILITY)):
         family, there = model.families[best[n]], _pair_codes(flat[start[n]:end[n]])
-        close, template = max(((len(p.intersection(there)) / len(p), p) for f, p in model.templates if f == family), key=lambda x: x[0])
+        close, template = max(((len(p.intersection(there)) / (max(len(p), len(there)) if alone else len(p)), p)
+                               for f, p, alone in model.templates if f == family), key=lambda x: x[0])
         if close >= LEAST_SIMILARITY:
             a, b = _place(there, template)
             claims.append((close, float(chance[n, best[n]]), int(start[n]) + a, int(start[n]) + b, int(best[n])))

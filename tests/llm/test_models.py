@@ -128,6 +128,23 @@ def test_wrapped_licence_headers(train):
             assert [(at, f) for at, f, *_ in got] == [(1 if family == "BSD" else 2, family)]
 
 
+def test_everyday_licence_notices(train):
+    model = licenses.fit(train)
+    expected = {
+        "Licensed under the MIT license.": "MIT", "Distributed under the MIT License.": "MIT", "MIT License": "MIT", "The MIT License": "MIT",
+        "Copyright (c) 2020 Example Inc. All rights reserved.": "proprietary", "SPDX-License-Identifier: LGPL-3.0": "LGPL",
+        "SPDX-License-Identifier: BSD-2-Clause": "BSD", "SPDX-License-Identifier: ISC": "ISC", "Licensed under the GPL v2.": "GPL-2.0",
+        "Licensed under the GPL v3.": "GPL-3.0", "This tool is licensed under the Apache 2.0 license": "Apache-2.0",
+        "Apache License": "Apache-2.0", "Released under the ISC license": "ISC", "Available under the BSD 3-Clause License.": "BSD",
+    }
+    for notice, family in expected.items():
+        for text in (notice, f"{SENTENCES['en']}\n\n{notice}\n\n{SENTENCES['en']}"):
+            assert {f for _, f, *_ in licenses.notices(text, model)} == {family}, notice
+    for text in ("The teacher explained how the MIT license came about.", "A license to drive was released under pressure.",
+                 "All rights and duties are listed below.", "He studied at MIT and got his license."):
+        assert not list(licenses.notices(text, model)), text
+
+
 def test_neighbouring_lines_keep_their_own_notices(train):
     text = "Released under the MIT License.\nReleased under the MIT License.\nLicensed under the Apache License, Version 2.0."
     got = licenses.notices(text, licenses.fit(train))
