@@ -44,8 +44,8 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, keys: lis
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{props}")
 
 
-def create_ranged_table(spark: SparkSession, name: str, rows: DataFrame, keys: list[str]) -> None:
-    """Create a table that is cut into ranges of its first key, a whole number, and fill it with ``rows``.
+def create_ranged_table(spark: SparkSession, name: str, rows: DataFrame, keys: list[str], fill: bool = True) -> None:
+    """Create a table that is cut into ranges of its first key, a whole number, for ``rows``, and ``fill`` it with them.
 
     A merge into such a table rewrites only the ranges that it touches (see
     :func:`ferry.operators.sinks.merge_into`).  A range has about a hundredth of the rows, or ``RANGE_ROWS`` if that is less.
@@ -58,7 +58,8 @@ def create_ranged_table(spark: SparkSession, name: str, rows: DataFrame, keys: l
     spark.sql(f"CREATE TABLE {name} ({cols}, {RANGE_COLUMN} bigint) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
               f"PARTITIONED BY ({RANGE_COLUMN}) TBLPROPERTIES ('{KEY_PROPERTY}' = '{','.join(keys)}', "
               f"'{RANGE_KEY_PROPERTY}' = '{keys[0]}', '{RANGE_WIDTH_PROPERTY}' = '{width}')")
-    with_ranges(rows, name).hint("rebalance", RANGE_COLUMN).write.insertInto(name)
+    if fill:
+        with_ranges(rows, name).hint("rebalance", RANGE_COLUMN).write.insertInto(name)
 
 
 def append_to_new_table(spark: SparkSession, df: DataFrame, wh: Warehouse, name: str) -> DataFrame:

@@ -319,7 +319,7 @@ def truncate_insert(df: DataFrame, table: str, batch_seq: int) -> None:
 
 
 def merge_into(batch: DataFrame, table: str, keys: list[str], update_cols: list[str] | None,
-               wh: Warehouse, load_id: str) -> None:
+               wh: Warehouse, load_id: str, newer_by: str | None = None) -> None:
     """Upsert a batch into a stored table, once for each ``load_id`` of that table.
 
     The merged result is written to a stage first (a table cannot be overwritten by
@@ -330,13 +330,18 @@ def merge_into(batch: DataFrame, table: str, keys: list[str], update_cols: list[
 
     Of a table in key ranges (:func:`ferry.operators.loads.create_ranged_table`) only the
     ranges with keys of the batch are read and written; all other files stay as they are.
+
+    With ``newer_by``, a column of batch and table, a row changes a stored one only if its value there is
+    greater, so batches may come in any order.
     """
     spark = batch.sparkSession
     with wh.turn():
+        spark.catalog.refreshTable(table)  # another session may have written since
         own = wh.read_log().where((F.col("load_id") == load_id) & F.col("table_name").eqNullSafe(table))
         if not own.where("state = 'committed'").isEmpty():
             return
-        path = wh.finished_stage(_merge_name(table, load_id)) or stage_merge(batch, table, keys, update_cols, wh, load_id)
+        path = wh.finished_stage(_merge_name(table, load_id)) or stage_merge(
+            batch, table, keys, update_cols, wh, load_id, newer_by)
         staged = spark.read.schema(spark.table(table).schema).parquet(path)
         if RANGE_COLUMN in staged.columns:
             staged = staged.hint("rebalance", RANGE_COLUMN)
@@ -351,7 +356,7 @@ def _merge_name(table: str, load_id: str) -> str:
 
 
 def stage_merge(batch: DataFrame, table: str, keys: list[str], update_cols: list[str] | None,
-                wh: Warehouse, load_id: str) -> str:
+                wh: Warehouse, load_id: str, newer_by: str | None = None) -> str:
     """First half of :func:`merge_into`: write the merged rows to a stage and return its path."""
     from ferry.operators.merge import upsert
 
@@ -362,5 +367,9 @@ def stage_merge(batch: DataFrame, table: str, keys: list[str], update_cols: list
         batch = materialize(with_ranges(batch, table))
         touched = [r[0] for r in batch.select(RANGE_COLUMN).distinct().collect()]  # at most one number for each range
         target = target.where(F.col(RANGE_COLUMN).isin(touched))
+    if newer_by:
+        stored = target.select(*keys, F.col(newer_by).alias("_stored"))
+        newer = F.col("_stored").isNull() | (F.col(newer_by) > F.col("_stored"))
+        batch = batch.join(stored, keys, "left").where(newer).select(*batch.columns)
     merged = upsert(target, _aligned(batch, table), keys, update_cols)
     return wh.stage(merged, _merge_name(table, load_id), partition_by=())
