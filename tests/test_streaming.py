@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ferry.operators import replay
-from ferry.plans import sync
+from ferry.plans import runs, sync
 from ferry.sources.tables import DELIVERIES_SCHEMA, DELIVERY_KEY, STORED_SCHEMA
 from ferry.streaming.stream_sync import VersionedTable, sync_parts_stream, sync_stream, upsert_stream
 
@@ -40,6 +40,22 @@ def test_stream_sync_equals_batch_sync_across_restarts(spark):
     assert loads.subtract(wh.committed()).collect() == []
 
 
+def test_many_micro_batches_compute_no_target_anew(spark, monkeypatch):
+    """The rows of each delivery are spread over files that arrive one by one."""
+    targets, deliveries, target_rows = _frames(spark)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for n in range(3):
+        deliveries.where(F.col("row_num") % 3 == n).coalesce(1).write.parquet(os.path.join(root, "inbox", f"n={n}"))
+    stream = (spark.readStream.schema(DELIVERIES_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(os.path.join(root, "inbox")))
+    anew = []
+    monkeypatch.setattr(runs, "compute_anew", lambda *args: anew.append(args))
+    query, wh = sync_stream(stream, targets, target_rows, os.path.join(root, "wh"), os.path.join(root, "_checkpoint"))
+    query.awaitTermination()
+    assert anew == []
+    assert _got(wh.read_targets(STORED_SCHEMA)) == _got(sync.sync_all(sync.prepare(deliveries, targets), targets, target_rows))
+
+
 def test_column_order_does_not_change_load_ids(spark):
     _, deliveries, _ = _frames(spark)
     assert (replay.delivery_content_columns(deliveries.select(*reversed(deliveries.columns)))
