@@ -9,9 +9,10 @@ declared decimal has no lossless warehouse type fails before any table exists.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +26,8 @@ from ferry.sources.tables import STORED_SCHEMA
 KEY_PROPERTY = "ferry.primary_key"
 #: Rows that a key range of a stored table holds, at most.
 RANGE_ROWS = 1_000_000
+#: Tables that a first load fills at the same time.
+TABLES_AT_ONCE = 8
 
 
 def _quote(name: str) -> str:
@@ -108,19 +111,26 @@ def initial_load(spark: SparkSession, deliveries: DataFrame, targets: DataFrame,
     stored = sync.sync_all(p, targets, empty)
     staged = wh.stage(stored)
     db = create_database(spark, wh, "ferry_targets")
+    staged_rows = spark.read.schema(stored.schema).parquet(staged)
     rows = []
     for c in configs:
-        schema = target_schema(c.amount_precision, c.amount_scale)
         table = f"{db}.t_{c.target_id}"
-        create_table(spark, table, schema, list(c.conflict_keys) if c.conflict_keys is not None else None)
-        part = spark.read.parquet(staged).where(F.col("target_id") == c.target_id)
+        create_table(spark, table, target_schema(c.amount_precision, c.amount_scale),
+                     list(c.conflict_keys) if c.conflict_keys is not None else None)
+        rows.append((c.target_id, c.target_name, table))
+
+    def fill(c: Row, table: str) -> None:
+        schema = target_schema(c.amount_precision, c.amount_scale)
         cols = [
             _amount_as(schema["amount"].dataType, c.amount_scale).alias("amount") if f.name == "amount"
             else F.col(f.name).cast(f.dataType).alias(f.name)
             for f in schema.fields
         ]
-        part.select(*cols).write.insertInto(table)
-        rows.append((c.target_id, c.target_name, table))
+        staged_rows.where(F.col("target_id") == c.target_id).select(*cols).write.insertInto(table)
+
+    # One target has too few files to keep a cluster busy, so several are filled at the same time.
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        list(pool.map(fill, configs, [table for _, _, table in rows]))
     mapping = spark.createDataFrame(rows, "target_id bigint, target_name string, table string")
     wh.drop_stage(staged)
     stored_ids = [spark.table(table).select("target_id") for _, _, table in rows] or [empty.select("target_id")]
