@@ -331,3 +331,9 @@ def test_refresh_to_empty_empties_the_published_target(spark):
     store_sync(spark, wh, p2, sync.sync_all(p2, targets, target_rows), None)
     assert wh.read_targets().where(F.col("target_id") == 2).count() == 0
     assert wh.read_targets().where(F.col("target_id") == 1).count() > 0
+
+
+def test_an_upsert_finds_the_last_row_of_each_key_once(spark):
+    targets, deliveries, target_rows = _frames(spark)
+    stored = sync.sync_upsert(sync.prepare(deliveries, targets), targets, target_rows).stored
+    assert stored._jdf.queryExecution().optimizedPlan().toString().count("max_by(") == 1
