@@ -58,6 +58,16 @@ def test_a_run_that_broke_off_is_finished(spark, monkeypatch, step):
     assert _got(wh.read_targets(STORED_SCHEMA)) == want
 
 
+def test_a_repeated_run_logs_no_load(spark):
+    targets, deliveries, target_rows = _frames(spark)
+    wh = runs.warehouse_with(spark, "repeated", target_rows)
+    runs.sync_run(wh, deliveries, targets)
+    folders = [path.removeprefix("file:") for path in (wh.log_path, wh.delivered_path)]
+    before = [sorted(os.listdir(folder)) for folder in folders]
+    runs.sync_run(wh, deliveries, targets)
+    assert [sorted(os.listdir(folder)) for folder in folders] == before
+
+
 def test_committed_batches_do_not_load_again(spark):
     targets, deliveries, target_rows = _frames(spark)
     log = runs.loads_of(sync.prepare(deliveries, targets))
